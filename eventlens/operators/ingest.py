@@ -171,3 +171,13 @@ def encode_behavior(behavior: DataFrame) -> DataFrame:
 
     value = F.concat_ws(",", txt("user_id"), txt("item_id"), txt("category_id"), txt("behavior"), txt("ts"))
     return behavior.select(value.alias("value"))
+
+
+def decode_behavior_records(records: DataFrame, on_error: str = "keep") -> tuple[DataFrame, DataFrame | None]:
+    """Typed behavior rows from topic records (binary or string ``value``) and a quarantine.
+
+    The quarantine keeps the raw text under ``line``. Works on a batch or a
+    streaming DataFrame read from a topic.
+    """
+    text = records.select(F.col("value").cast("string").alias("value"))
+    return parse_delimited(text, BEHAVIOR_FIELDS, "value", on_error, what="behavior record")

@@ -72,11 +72,13 @@ def ordered_index(df: DataFrame, group_cols: list[str], order_cols: list[str],
     stats = keyed.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_n"),
                                                    F.min("_mid").alias("_m0"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    cond = [keyed[c].eqNullSafe(stats[c]) for c in group_cols] + [keyed["_pid"] == stats["_pid"]]
+    renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}
+    stats = stats.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        *[F.col(c).alias(renamed[c]) for c in group_cols], F.col("_pid").alias("_spid"), "_off", "_m0")
+    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in group_cols] + [F.col("_pid") == F.col("_spid")]
     out = keyed.join(stats, cond, "inner")
-    idx = stats["_off"] + keyed["_mid"] - stats["_m0"] + F.lit(1)
-    return out.select(*[keyed[c] for c in df.columns], idx.cast("long").alias(index_col))
+    idx = F.col("_off") + F.col("_mid") - F.col("_m0") + F.lit(1)
+    return out.select(*df.columns, idx.cast("long").alias(index_col))
 
 
 def blocked_running_sum(df: DataFrame, group_cols: list[str], index_col: str, value_col: str,

@@ -16,7 +16,7 @@ from eventlens.operators.events import dedupe, filter_page_views, filter_static_
 from eventlens.operators.ingest import parse_access_lines
 from eventlens.operators.ranking import leaderboard_report, top_n
 from eventlens.operators.windows import sliding_count
-from eventlens.session import prepare
+from eventlens.session import prepare, scratch_path
 from eventlens.sources.tables import read_path, read_table, table_path
 
 ITEM_WINDOW = 3600   # one hour
@@ -143,8 +143,30 @@ def run_hot_urls_job(spark: SparkSession, input_path: str, output_dir: str, n: i
     return paths
 
 
+def hot_items_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the hot-items job on ``input_dir``'s behavior log and read its ranked rows back."""
+    out = scratch_path(spark, "hot-items")
+    paths = run_hot_items_job(spark, table_path(input_dir, "user_behavior"), out)
+    return spark.read.parquet(paths["ranked"])
+
+
+def hot_items_reports(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the hot-items job and read its text reports back."""
+    out = scratch_path(spark, "hot-items")
+    paths = run_hot_items_job(spark, table_path(input_dir, "user_behavior"), out)
+    return spark.read.parquet(paths["reports"])
+
+
+def hot_urls_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the hot-urls job on ``input_dir``'s access lines and read its ranked rows back."""
+    out = scratch_path(spark, "hot-urls")
+    paths = run_hot_urls_job(spark, table_path(input_dir, "access_lines"), out)
+    return spark.read.parquet(paths["ranked"])
+
+
 __all__ = [
     "distinct_views", "item_view_counts", "hot_items", "hot_urls", "url_view_counts", "requests",
     "item_view_counts_table", "hot_items_table", "hot_categories_table", "hot_items_report_table",
-    "url_view_counts_table", "hot_urls_table", "run_hot_items_job", "run_hot_urls_job", "table_path",
+    "url_view_counts_table", "hot_urls_table", "run_hot_items_job", "run_hot_urls_job",
+    "hot_items_job", "hot_items_reports", "hot_urls_job",
 ]

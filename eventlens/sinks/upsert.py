@@ -1,0 +1,54 @@
+"""A keyed table of running counts that batches are merged into in place.
+
+The table is Parquet, partitioned by the day of ``window_end``
+(``_day = window_end div 86400``). Merging a batch rewrites only the days the
+batch touches: their stored rows and the batch are reduced to one row per key
+keeping the largest count (running counts only grow), staged in the shared
+checkpoint folder, then written back with dynamic partition overwrite. Merging
+the same batch again, or after a restart, therefore changes nothing, and
+untouched days are never read or rewritten.
+"""
+
+from __future__ import annotations
+
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.functions.columns import floor_div
+from eventlens.session import scratch_path
+
+DAY_COL = "_day"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed table without its partition column."""
+    return spark.read.parquet(path).drop(DAY_COL)
+
+
+def upsert_counts(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], value: str,
+                  time_col: str = "window_end") -> None:
+    """Merge ``updates`` into the keyed table at ``path``, keeping the largest ``value`` per key."""
+    batch = (updates.groupBy(*keys).agg(F.max(value).alias(value))
+                    .withColumn(DAY_COL, floor_div(F.col(time_col), 86400)))
+    merged = batch
+    if _exists(spark, path):
+        touched = batch.select(DAY_COL).distinct()
+        stored = spark.read.parquet(path).join(touched, DAY_COL, "left_semi")
+        merged = (stored.select(*keys, value, DAY_COL).unionByName(batch.select(*keys, value, DAY_COL))
+                        .groupBy(*keys, DAY_COL).agg(F.max(value).alias(value)))
+    staged = scratch_path(spark, "upsert-stage")
+    merged.write.mode("overwrite").parquet(staged)
+    (spark.read.parquet(staged).repartition(DAY_COL).write
+          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(DAY_COL).parquet(path))
+
+
+__all__ = ["upsert_counts", "read_counts"]
