@@ -1,7 +1,7 @@
 -- Slot count after every 100th view of each hour.
 WITH views AS (SELECT DISTINCT seq, user_id, ts FROM user_behavior WHERE behavior = 'pv'),
 numbered AS (
-    SELECT (ts // 3600 + 1) * 3600 AS window_end, list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), c -> CAST(ascii(c) AS BIGINT)), (h, c) -> (h * 59 + c) % 134217728) AS slot,
+    SELECT (ts // 3600 + 1) * 3600 AS window_end, list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: CAST(ascii(c) AS BIGINT)), lambda h, c: (h * 59 + c) % 134217728) AS slot,
            row_number() OVER (PARTITION BY (ts // 3600 + 1) * 3600 ORDER BY ts, seq) AS n
     FROM views
 ),
