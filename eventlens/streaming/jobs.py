@@ -15,19 +15,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import floor_div
+from eventlens.operators.caps import MAX_CLICKS
 from eventlens.operators.events import filter_page_views, filter_static_assets, filter_uninstalls
 from eventlens.operators.ingest import parse_access_lines
+from eventlens.operators.orders import PAY_WITHIN, has_tx
 from eventlens.operators.ranking import top_n
 from eventlens.operators.visitors import HOUR
 from eventlens.plans.marketing import (AD_SLIDE, AD_WINDOW, MARKETING_SLIDE_MS, MARKETING_WINDOW_MS,
                                        TOTAL_BEHAVIOR, TOTAL_CHANNEL)
+from eventlens.plans.security import ALERT_WITHIN, BURST_HORIZON, BURST_MIN_FAILS, PATTERN_WITHIN
 from eventlens.plans.trending import ITEM_SLIDE, ITEM_WINDOW
 from eventlens.session import prepare
 from eventlens.streaming.sinks import append_table, batch_tables, run_to_end
 from eventlens.streaming.sources import (EVENT_TIME, distinct_events, millis_time, read_log_stream,
                                          read_text_stream, seconds_time, with_event_time)
+from eventlens.streaming.folds import click_cap_step, create_pay_step, fail_bursts_step, fail_pairs_step
+from eventlens.streaming.state import ordered_fold
 from eventlens.streaming.windows import codegen_ok, stream_sliding_count, stream_tumbling_count
 
+DAY_SECONDS = 86400
+
 
 def behavior_views(spark: SparkSession, folder: str, delay: int, *cols: str) -> DataFrame:
     """Page views of a streaming behavior log, one per delivered event, with event time."""
@@ -235,3 +243,113 @@ def ad_geo_report_stream(spark: SparkSession, folder: str, output: str, checkpoi
                          once: bool = True) -> None:
     """Clicks per province per closed window into ``<output>/counts``."""
     ad_province_stream(spark, folder, os.path.join(output, "counts"), checkpoint, delay, once)
+
+
+def _attempts(spark: SparkSession, folder: str, delay: int) -> DataFrame:
+    stream = with_event_time(read_log_stream(spark, folder, "login_log"), seconds_time(), delay)
+    return distinct_events(stream.select("user_id", "status", "ts", "seq", EVENT_TIME))
+
+
+_ATTEMPT_COLS = [("status", "string"), ("ts", "bigint"), ("seq", "bigint")]
+_PAIR_SCHEMA = "user_id bigint, first_fail_ts bigint, last_fail_ts bigint"
+
+
+def login_fail_alert_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 3,
+                            once: bool = True, within: int = ALERT_WITHIN) -> None:
+    """Each fail whose preceding attempt of the account is a fail less than ``within`` s earlier.
+
+    Appends ``user_id, first_fail_ts, last_fail_ts``; attempts are judged in
+    event order once the watermark passes them.
+    """
+    prepare(spark)
+    out = ordered_fold(_attempts(spark, folder, delay), ["user_id"], _ATTEMPT_COLS, ["ts", "seq"],
+                       fail_pairs_step(within), _PAIR_SCHEMA)
+    run_to_end(append_table(out, output, checkpoint, once))
+
+
+def login_fail_pattern_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 3,
+                              once: bool = True, within: int = PATTERN_WITHIN) -> None:
+    """Two adjacent fails of one account less than ``within`` s apart: ``user_id, first_fail_ts, last_fail_ts``."""
+    login_fail_alert_stream(spark, folder, output, checkpoint, delay, once, within)
+
+
+def login_fail_bursts_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 3,
+                             once: bool = True, min_fails: int = BURST_MIN_FAILS,
+                             horizon: int = BURST_HORIZON) -> None:
+    """Bursts of fails per account, each appended when its deadline passes.
+
+    Appends ``user_id, first_fail_ts, last_fail_ts, fails``.
+    """
+    prepare(spark)
+    out = ordered_fold(_attempts(spark, folder, delay), ["user_id"], _ATTEMPT_COLS, ["ts", "seq"],
+                       fail_bursts_step(min_fails, horizon),
+                       "user_id bigint, first_fail_ts bigint, last_fail_ts bigint, fails bigint")
+    run_to_end(append_table(out, output, checkpoint, once))
+
+
+def _write_by_status(batch: DataFrame, folder: str) -> None:
+    batch.write.mode("overwrite").partitionBy("status").parquet(folder)
+
+
+def order_timeout_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
+                         once: bool = True, within: int = PAY_WITHIN) -> None:
+    """Each create, ``paid`` by its first later pay within ``within`` s, or ``timed_out`` at its deadline.
+
+    Rows ``order_id, create_ts, status, pay_ts`` are written per micro-batch
+    partitioned by ``status``: ``paid`` is the main output and ``timed_out`` the
+    side output. An order's state is dropped when no create of it is waiting.
+    """
+    prepare(spark)
+    stream = with_event_time(read_log_stream(spark, folder, "order_log"), seconds_time(), delay)
+    events = stream.where(F.col("event_type").isin("create", "pay"))
+    events = distinct_events(events.select("order_id", "event_type", has_tx().alias("has_tx"), "ts", "seq",
+                                           F.when(F.col("event_type") == "create", 0).otherwise(1).alias("_r"),
+                                           EVENT_TIME))
+    out = ordered_fold(events, ["order_id"],
+                       [("event_type", "string"), ("has_tx", "boolean"), ("ts", "bigint"), ("_r", "int"),
+                        ("seq", "bigint")],
+                       ["ts", "_r", "seq"], create_pay_step(within),
+                       "order_id bigint, create_ts bigint, status string, pay_ts bigint")
+    run_to_end(batch_tables(out, _write_by_status, output, checkpoint, once))
+
+
+def capped_clicks_stream(spark: SparkSession, folder: str, delay: int, max_count: int = MAX_CLICKS) -> DataFrame:
+    """Clicks numbered per (user, ad, UTC day) in event order, with the cap applied.
+
+    Rows ``kind, user_id, ad_id, province, city, ts, seq``: ``click`` for the
+    first ``max_count`` of a key and day, ``blacklist`` once, for the next one.
+    """
+    stream = with_event_time(read_log_stream(spark, folder, "ad_click_log"), seconds_time(), delay)
+    clicks = distinct_events(stream.select("user_id", "ad_id", "province", "city", "ts", "seq", EVENT_TIME))
+    clicks = clicks.withColumn("day", floor_div(F.col("ts"), DAY_SECONDS))
+    return ordered_fold(clicks, ["user_id", "ad_id", "day"],
+                        [("province", "string"), ("city", "string"), ("ts", "bigint"), ("seq", "bigint")],
+                        ["ts", "seq"], click_cap_step(max_count),
+                        "kind string, user_id bigint, ad_id bigint, province string, city string, "
+                        "ts bigint, seq bigint")
+
+
+def ad_click_cap_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
+                        once: bool = True, max_count: int = MAX_CLICKS) -> dict[str, str]:
+    """Passing clicks into ``<output>/clicks``, one warning per key and day into ``<output>/blacklist``.
+
+    ``clicks`` keeps the log's columns; ``blacklist`` holds ``user_id, ad_id,
+    day, ts`` of the first click over the cap.
+    """
+    prepare(spark)
+    paths = {"clicks": os.path.join(output, "clicks"), "blacklist": os.path.join(output, "blacklist")}
+    capped = capped_clicks_stream(spark, folder, delay, max_count)
+
+    def write(batch: DataFrame, sub: str) -> None:
+        batch = batch.persist()
+        name = os.path.basename(sub)
+        (batch.where(F.col("kind") == "click").drop("kind")
+              .write.mode("overwrite").parquet(os.path.join(paths["clicks"], name)))
+        (batch.where(F.col("kind") == "blacklist")
+              .select("user_id", "ad_id", F.date_from_unix_date(floor_div(F.col("ts"), DAY_SECONDS)).alias("day"),
+                      "ts")
+              .write.mode("overwrite").parquet(os.path.join(paths["blacklist"], name)))
+        batch.unpersist()
+
+    run_to_end(batch_tables(capped, write, output, checkpoint, once))
+    return paths
