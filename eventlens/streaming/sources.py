@@ -36,8 +36,15 @@ def read_text_stream(spark: SparkSession, folder: str, max_files: int | None = 1
 
 
 def with_event_time(df: DataFrame, ts: Column, delay_seconds: int) -> DataFrame:
-    """Add the event time ``_et`` from ``ts`` and a watermark ``delay_seconds`` behind the largest seen."""
-    return df.withColumn(EVENT_TIME, ts).withWatermark(EVENT_TIME, f"{int(delay_seconds)} seconds")
+    """Add the event time ``_et`` from ``ts`` and a watermark ``delay_seconds`` behind the largest seen.
+
+    The clock is the largest event time seen minus the delay; a row is late
+    only when it is strictly before the clock. Spark treats rows at or before
+    its watermark as late, so the watermark is set one millisecond behind the
+    clock: with a delay of 0, later rows sharing the newest time still count.
+    """
+    delay_ms = int(delay_seconds) * 1000 + 1
+    return df.withColumn(EVENT_TIME, ts).withWatermark(EVENT_TIME, f"{delay_ms} milliseconds")
 
 
 def seconds_time(col: str = "ts") -> Column:
