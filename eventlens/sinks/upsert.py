@@ -51,4 +51,44 @@ def upsert_counts(spark: SparkSession, path: str, updates: DataFrame, keys: list
           .partitionBy(DAY_COL).parquet(path))
 
 
-__all__ = ["upsert_counts", "read_counts"]
+BATCH_COL = "_batch"
+
+
+def add_counts(spark: SparkSession, path: str, deltas: DataFrame, keys: list[str], value: str, batch_id: int,
+               time_col: str = "window_end") -> None:
+    """Add batch ``batch_id``'s ``deltas`` to the keyed counts at ``path``, at most once per key.
+
+    Every stored row records the last batch added to it (``_batch``). A key
+    whose row already holds this batch or a later one is left alone, so a batch
+    replayed after a failure, even one that had rewritten only some days, adds
+    nothing twice. Only the days the batch touches are read and rewritten.
+    """
+    batch = (deltas.groupBy(*keys).agg(F.sum(value).cast("long").alias("_delta"))
+                   .withColumn(DAY_COL, floor_div(F.col(time_col), 86400)))
+    cols = [*keys, value, BATCH_COL, DAY_COL]
+    fresh = batch.select(*keys, F.col("_delta").alias(value), F.lit(batch_id).cast("long").alias(BATCH_COL), DAY_COL)
+    merged = fresh
+    if _exists(spark, path):
+        touched = batch.select(DAY_COL).distinct()
+        stored = spark.read.parquet(path).join(touched, DAY_COL, "left_semi").select(*cols)
+        both = stored.alias("s").join(batch.alias("b"), [*keys, DAY_COL], "full")
+        apply = F.col("b._delta").isNotNull() & (F.coalesce(F.col(f"s.{BATCH_COL}"), F.lit(-1)) < batch_id)
+        merged = both.select(
+            *keys,
+            F.when(apply, F.coalesce(F.col(f"s.{value}"), F.lit(0)) + F.col("b._delta"))
+             .otherwise(F.col(f"s.{value}")).cast("long").alias(value),
+            F.when(apply, F.lit(batch_id)).otherwise(F.col(f"s.{BATCH_COL}")).cast("long").alias(BATCH_COL),
+            DAY_COL)
+    staged = scratch_path(spark, "upsert-stage")
+    merged.select(*cols).write.mode("overwrite").parquet(staged)
+    (spark.read.parquet(staged).repartition(DAY_COL).write
+          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(DAY_COL).parquet(path))
+
+
+def read_added(spark: SparkSession, path: str) -> DataFrame:
+    """A table kept by :func:`add_counts`, without its bookkeeping columns."""
+    return read_counts(spark, path).drop(BATCH_COL)
+
+
+__all__ = ["upsert_counts", "read_counts", "add_counts", "read_added"]

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import floor_div
+from eventlens.functions.columns import floor_div, slot_of
 from eventlens.operators.caps import MAX_CLICKS
 from eventlens.operators.events import filter_page_views, filter_static_assets, filter_uninstalls
 from eventlens.operators.ingest import parse_access_lines
@@ -27,6 +27,7 @@ from eventlens.plans.marketing import (AD_SLIDE, AD_WINDOW, MARKETING_SLIDE_MS,
 from eventlens.plans.security import ALERT_WITHIN, BURST_HORIZON, BURST_MIN_FAILS, PATTERN_WITHIN
 from eventlens.plans.trending import ITEM_SLIDE, ITEM_WINDOW
 from eventlens.session import prepare
+from eventlens.sinks.upsert import add_counts
 from eventlens.streaming.sinks import append_table, batch_tables, run_to_end
 from eventlens.streaming.sources import (EVENT_TIME, distinct_events, millis_time, read_log_stream,
                                          read_text_stream, seconds_time, with_event_time)
@@ -353,3 +354,33 @@ def ad_click_cap_stream(spark: SparkSession, folder: str, output: str, checkpoin
 
     run_to_end(batch_tables(capped, write, output, checkpoint, once))
     return paths
+
+
+def unique_visitor_bloom_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
+                                once: bool = True) -> None:
+    """Hourly bitmap-slot visitors kept current in the keyed table ``output``: ``window_end, uv``.
+
+    A view's event time is the start of its hour, watermarked ``delay`` plus an
+    hour behind the newest, so no view the plain clock would keep is dropped.
+    ``dropDuplicates`` on (hour, slot) passes each slot the first time its hour
+    sees it, and keeps one state row per hour and slot until the hour is past
+    the watermark. Every micro-batch adds its new slots per hour to the table
+    (:func:`eventlens.sinks.upsert.add_counts`), so each hour's row is updated
+    by every micro-batch holding its views and never counts a slot twice, even
+    when a batch is replayed.
+    """
+    prepare(spark)
+    stream = filter_page_views(read_log_stream(spark, folder, "user_behavior"))
+    hour_start = F.timestamp_seconds(floor_div(F.col("ts"), HOUR) * HOUR)
+    slots = with_event_time(stream.select(slot_of("user_id").alias("slot"), "ts"), hour_start, delay + HOUR)
+    firsts = slots.dropDuplicates(["slot", EVENT_TIME])
+    per_hour = firsts.select((F.unix_seconds(EVENT_TIME) + HOUR).alias("window_end"), F.lit(1).alias("uv"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            add_counts(batch.sparkSession, output, batch, ["window_end"], "uv", batch_id)
+
+    writer = (per_hour.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                      .foreachBatch(add))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    run_to_end(writer.start())

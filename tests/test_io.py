@@ -15,7 +15,7 @@ from eventlens.operators.ingest import (BEHAVIOR_FIELDS, ORDER_FIELDS, decode_be
                                         encode_behavior, parse_access_lines, parse_delimited)
 from eventlens.plans import logs
 from eventlens.sinks.labelled import read_labelled, read_routes, write_labelled, write_routes
-from eventlens.sinks.upsert import read_counts, upsert_counts
+from eventlens.sinks.upsert import add_counts, read_added, read_counts, upsert_counts
 
 ACCESS_LINES = [
     (1, "10.0.0.1 42 - 02/03/2026:10:00:00 +0000 GET /item/7"),
@@ -95,6 +95,18 @@ def test_upsert_is_replay_safe(spark, scratch_dir):
     assert got == [(3600, 7), (7200, 2), (90000, 1)]
 
 
+def test_added_counts_apply_each_batch_once(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "added")
+    b0 = spark.createDataFrame([(3600, 1), (3600, 1), (90000, 1)], "window_end long, uv long")
+    b1 = spark.createDataFrame([(3600, 1), (7200, 1)], "window_end long, uv long")
+    b2 = spark.createDataFrame([(90000, 1), (7200, 1), (7200, 1)], "window_end long, uv long")
+    # Batch 1 is replayed, as after a failure, and batch 0 arrives again late.
+    for batch_id, batch in [(0, b0), (1, b1), (1, b1), (2, b2), (0, b0)]:
+        add_counts(spark, table, batch, ["window_end"], "uv", batch_id)
+    got = sorted(tuple(r) for r in read_added(spark, table).collect())
+    assert got == [(3600, 3), (7200, 3), (90000, 2)]
+
+
 def test_labelled_outputs_read_alone(spark, scratch_dir):
     root = os.path.join(scratch_dir, "labelled")
     df = spark.createDataFrame([("matched", 1), ("unmatched_pay", 2), ("matched", 3)], "label string, v int")
