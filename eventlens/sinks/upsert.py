@@ -12,7 +12,7 @@ untouched days are never read or rewritten.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div
@@ -91,4 +91,28 @@ def read_added(spark: SparkSession, path: str) -> DataFrame:
     return read_counts(spark, path).drop(BATCH_COL)
 
 
-__all__ = ["upsert_counts", "read_counts", "add_counts", "read_added"]
+def apply_changes(spark: SparkSession, path: str, changes: DataFrame, keys: list[str], day_of: Column,
+                  op_col: str = "op") -> None:
+    """Apply row changes to the keyed table at ``path``: ``upsert`` replaces a key's row, ``delete`` removes it.
+
+    ``day_of`` gives a row's day partition and must be the same for every
+    version of a key. Only the touched days are read and rewritten; applying
+    the same changes again leaves the table as it is.
+    """
+    changed = changes.withColumn(DAY_COL, day_of)
+    cols = [c for c in changes.columns if c != op_col] + [DAY_COL]
+    upserts = changed.where(F.col(op_col) == "upsert").select(*cols)
+    merged = upserts
+    if _exists(spark, path):
+        touched = changed.select(DAY_COL).distinct()
+        stored = spark.read.parquet(path).join(touched, DAY_COL, "left_semi").select(*cols)
+        kept = stored.join(changed.select(*keys, DAY_COL), [*keys, DAY_COL], "left_anti")
+        merged = kept.unionByName(upserts)
+    staged = scratch_path(spark, "upsert-stage")
+    merged.write.mode("overwrite").parquet(staged)
+    (spark.read.parquet(staged).repartition(DAY_COL).write
+          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(DAY_COL).parquet(path))
+
+
+__all__ = ["upsert_counts", "read_counts", "add_counts", "read_added", "apply_changes"]

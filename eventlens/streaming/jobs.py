@@ -27,11 +27,12 @@ from eventlens.plans.marketing import (AD_SLIDE, AD_WINDOW, MARKETING_SLIDE_MS,
 from eventlens.plans.security import ALERT_WITHIN, BURST_HORIZON, BURST_MIN_FAILS, PATTERN_WITHIN
 from eventlens.plans.trending import ITEM_SLIDE, ITEM_WINDOW
 from eventlens.session import prepare
-from eventlens.sinks.upsert import add_counts
+from eventlens.sinks.upsert import add_counts, apply_changes
 from eventlens.streaming.sinks import append_table, batch_tables, run_to_end
 from eventlens.streaming.sources import (EVENT_TIME, distinct_events, millis_time, read_log_stream,
                                          read_text_stream, seconds_time, with_event_time)
-from eventlens.streaming.folds import click_cap_step, create_pay_step, fail_bursts_step, fail_pairs_step
+from eventlens.streaming.folds import (click_cap_step, create_pay_step, fail_bursts_step, fail_pairs_step,
+                                      order_status_step)
 from eventlens.streaming.state import ordered_fold
 from eventlens.streaming.windows import codegen_ok, stream_sliding_count, stream_tumbling_count
 
@@ -292,6 +293,17 @@ def _write_by_status(batch: DataFrame, folder: str) -> None:
     batch.write.mode("overwrite").partitionBy("status").parquet(folder)
 
 
+def _order_events(spark: SparkSession, folder: str, delay: int) -> DataFrame:
+    stream = with_event_time(read_log_stream(spark, folder, "order_log"), seconds_time(), delay)
+    events = stream.where(F.col("event_type").isin("create", "pay"))
+    return distinct_events(events.select("order_id", "event_type", has_tx().alias("has_tx"), "ts", "seq",
+                                         F.when(F.col("event_type") == "create", 0).otherwise(1).alias("_r"),
+                                         EVENT_TIME))
+
+
+_ORDER_COLS = [("event_type", "string"), ("has_tx", "boolean"), ("ts", "bigint"), ("_r", "int"), ("seq", "bigint")]
+
+
 def order_timeout_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
                          once: bool = True, within: int = PAY_WITHIN) -> None:
     """Each create, ``paid`` by its first later pay within ``within`` s, or ``timed_out`` at its deadline.
@@ -301,14 +313,7 @@ def order_timeout_stream(spark: SparkSession, folder: str, output: str, checkpoi
     side output. An order's state is dropped when no create of it is waiting.
     """
     prepare(spark)
-    stream = with_event_time(read_log_stream(spark, folder, "order_log"), seconds_time(), delay)
-    events = stream.where(F.col("event_type").isin("create", "pay"))
-    events = distinct_events(events.select("order_id", "event_type", has_tx().alias("has_tx"), "ts", "seq",
-                                           F.when(F.col("event_type") == "create", 0).otherwise(1).alias("_r"),
-                                           EVENT_TIME))
-    out = ordered_fold(events, ["order_id"],
-                       [("event_type", "string"), ("has_tx", "boolean"), ("ts", "bigint"), ("_r", "int"),
-                        ("seq", "bigint")],
+    out = ordered_fold(_order_events(spark, folder, delay), ["order_id"], _ORDER_COLS,
                        ["ts", "_r", "seq"], create_pay_step(within),
                        "order_id bigint, create_ts bigint, status string, pay_ts bigint")
     run_to_end(batch_tables(out, _write_by_status, output, checkpoint, once))
@@ -384,3 +389,30 @@ def unique_visitor_bloom_stream(spark: SparkSession, folder: str, output: str, c
                       .foreachBatch(add))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     run_to_end(writer.start())
+
+
+def order_status_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
+                        once: bool = True, within: int = PAY_WITHIN, horizon: int = DAY_SECONDS) -> None:
+    """Every order's current payment status in the keyed table ``output``: ``order_id, status, create_ts, pay_ts``.
+
+    Keyed by (order_id, status) and partitioned by the day of the create (or
+    of the pay, for ``pay_without_create``). ``timed_out`` is stored when the
+    clock reaches the deadline; a pay within ``horizon`` s of the create turns
+    it into ``paid_late``, removing the ``timed_out`` row. Each micro-batch's
+    changes are applied to the days they touch, and applying a replayed batch
+    again changes nothing.
+    """
+    prepare(spark)
+    changes = ordered_fold(_order_events(spark, folder, delay), ["order_id"], _ORDER_COLS,
+                           ["ts", "_r", "seq"], order_status_step(within, horizon),
+                           "order_id bigint, status string, create_ts bigint, pay_ts bigint, op string")
+    day = floor_div(F.coalesce(F.col("create_ts"), F.col("pay_ts")), DAY_SECONDS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            apply_changes(batch.sparkSession, output, batch, ["order_id", "status"], day)
+
+    writer = (changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                     .foreachBatch(apply))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    run_to_end(writer.start())

@@ -15,7 +15,7 @@ from eventlens.operators.ingest import (BEHAVIOR_FIELDS, ORDER_FIELDS, decode_be
                                         encode_behavior, parse_access_lines, parse_delimited)
 from eventlens.plans import logs
 from eventlens.sinks.labelled import read_labelled, read_routes, write_labelled, write_routes
-from eventlens.sinks.upsert import add_counts, read_added, read_counts, upsert_counts
+from eventlens.sinks.upsert import add_counts, apply_changes, read_added, read_counts, upsert_counts
 
 ACCESS_LINES = [
     (1, "10.0.0.1 42 - 02/03/2026:10:00:00 +0000 GET /item/7"),
@@ -107,6 +107,18 @@ def test_added_counts_apply_each_batch_once(spark, scratch_dir):
     assert got == [(3600, 3), (7200, 3), (90000, 2)]
 
 
+def test_changes_apply_idempotently(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "status")
+    schema = "order_id long, status string, create_ts long, pay_ts long, op string"
+    b1 = spark.createDataFrame([(1, "timed_out", 100, None, "upsert"), (2, "paid", 90000, 90010, "upsert")], schema)
+    b2 = spark.createDataFrame([(1, "paid_late", 100, 1200, "upsert"), (1, "timed_out", 100, None, "delete")], schema)
+    day = F.floor(F.coalesce(F.col("create_ts"), F.col("pay_ts")) / 86400)
+    for batch in [b1, b2, b2]:
+        apply_changes(spark, table, batch, ["order_id", "status"], day)
+    got = sorted(tuple(r) for r in read_counts(spark, table).collect())
+    assert got == [(1, "paid_late", 100, 1200), (2, "paid", 90000, 90010)]
+
+
 def test_labelled_outputs_read_alone(spark, scratch_dir):
     root = os.path.join(scratch_dir, "labelled")
     df = spark.createDataFrame([("matched", 1), ("unmatched_pay", 2), ("matched", 3)], "label string, v int")

@@ -14,7 +14,8 @@ from pyspark.sql import Row
 
 from eventlens.schemas import TABLES
 from eventlens.streaming import jobs
-from eventlens.streaming.folds import click_cap_step, create_pay_step, fail_bursts_step, fail_pairs_step
+from eventlens.streaming.folds import (click_cap_step, create_pay_step, fail_bursts_step, fail_pairs_step,
+                                      order_status_step)
 
 
 def _fold(step, key, rows: pd.DataFrame, cuts: list[int], end_clock_ms: int) -> list[tuple]:
@@ -93,6 +94,21 @@ def test_create_pay_settles_waiting_creates():
         (1, 100, "paid", 300), (1, 300, "paid", 300), (1, 400, "timed_out", None), (1, 2000, "timed_out", None)]
 
 
+def test_order_status_corrects_a_timeout():
+    rows = pd.DataFrame([("pay", 50, 0), ("create", 100, 1), ("pay", 1200, 2), ("pay", 1300, 3)],
+                        columns=["event_type", "ts", "seq"])
+    # The clock passes the deadline (1000) before the late pay is released.
+    out, carry = [], None
+    for part, clock in [(rows.iloc[0:2], 1100 * 1000), (rows.iloc[2:4], 1300 * 1000)]:
+        got, carry, _ = order_status_step(900, 86400)((5,), carry, part, clock)
+        out += got
+    assert out == [(5, "pay_without_create", None, 50, "upsert"), (5, "timed_out", 100, None, "upsert"),
+                   (5, "paid_late", 100, 1200, "upsert"), (5, "timed_out", 100, None, "delete")]
+    assert carry is not None
+    got, carry, _ = order_status_step(900, 86400)((5,), carry, rows.iloc[0:0], 10**15)
+    assert got == [] and carry is None
+
+
 def test_click_cap_warns_once_per_day():
     rows = pd.DataFrame({"province": ["p"] * 6, "city": [None] * 6, "ts": list(range(10, 16)),
                          "seq": list(range(6))})
