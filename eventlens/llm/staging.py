@@ -28,8 +28,8 @@ def fresh_name(df: DataFrame, wish: str) -> str:
 
 
 def document_key(doc_id: Column, text: Column) -> Column:
-    """A string that tells documents apart even where ids repeat or are missing."""
-    return F.concat(F.coalesce(doc_id.cast("string"), F.lit("-")), F.lit(":"), F.sha2(F.coalesce(text, F.lit("")), 256))
+    """A string of the id and a hash of the text, which tells documents apart even where ids repeat or are missing."""
+    return F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("-")), F.xxhash64(text).cast("string"))
 
 
 def keep_documents(docs: DataFrame, kept_keys: DataFrame) -> DataFrame:
