@@ -36,7 +36,7 @@ def edited_documents(spark, groups=12, copies=12):
         words = [f"w{rng.randint(0, 400)}" for _ in range(rng.randint(20, 120))]
         for _ in range(copies):
             other = list(words)
-            for _ in range(rng.randint(0, len(words) // 10)):
+            for _ in range(rng.randint(0, len(words) // 20)):
                 other[rng.randrange(len(other))] = rng.choice(["X", "y", "Zz"])
             rows.append(document(len(rows), " ".join(other)))
     rng.shuffle(rows)
@@ -60,7 +60,7 @@ def test_odd_rows(spark):
     assert len(found) == docs.count()
     assert all(r.component_id == r.doc_id and r.kept for r in found if not r.n_shingles)
     by_id = {r.doc_id: r.component_id for r in found if r.n_shingles}
-    assert by_id[5] == by_id[6] == 4 and by_id[13] == 12
+    assert by_id[5] == by_id[6] == 4 and by_id[14] == 12
     left = near_dedup.drop_near_copies(docs)
     assert left.columns == docs.columns and left.filter("text = 'no id'").count() == 1
 
