@@ -7,11 +7,8 @@ is cut into shards whose row counts differ by at most one.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from eventlens.llm.staging import fresh_name
@@ -33,28 +30,24 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11, bucke
     table has such a column). The order depends on the seed and on ids and texts, so reruns agree. Null texts
     and ids are dealt out like others. An empty table gives an empty result.
     """
-    mark, bucket, first = (fresh_name(docs, wish) for wish in ("mark", "bucket", "first"))
+    bucket, first = fresh_name(docs, "bucket"), fresh_name(docs, "first")
     shard, slot = fresh_name(docs, "shard"), fresh_name(docs, "slot")
     rows, size = docs.select(F.count("*"), F.sum(text_bytes(docs["text"]))).first()
     buckets = max(1, -(-(size or 0) // bucket_bytes))
-    marked = docs.withColumn(mark, F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])).withColumn(bucket, F.pmod(F.col(mark), F.lit(buckets)))
-
-    def shuffle(group: pa.Table) -> pa.Table:
-        group = group.take(pa.compute.sort_indices(group, [(mark, "ascending")]))  # rows arrive in any order
-        here = int(group[bucket][0].as_py())
-        order = np.random.default_rng([seed, here]).permutation(len(group))
-        moved = group.take(pa.array(order)).drop_columns([mark])
-        return moved.append_column(slot, pa.array(np.arange(len(group), dtype=np.int64)))
-
-    kept = [field for field in marked.schema.fields if field.name != mark]
-    mixed = marked.groupBy(bucket).applyInArrow(shuffle, T.StructType([*kept, T.StructField(slot, T.LongType())]))
+    mark = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
+    marked = docs.select(F.pmod(mark, F.lit(buckets)).alias(bucket), F.struct(mark.alias("mark"), F.struct(*docs.columns).alias("row")).alias("item"))
+    # Rows arrive in any order, so each bucket is put in a fixed one first. shuffle() is a Fisher-Yates shuffle
+    # that draws by partition, hence the fixed place of each bucket.
+    gathered = marked.repartitionById(buckets, F.col(bucket).cast("int")).groupBy(bucket).agg(F.collect_list("item").alias("items"))
+    ordered = F.array_sort("items", lambda a, b: F.when(a["mark"] < b["mark"], -1).when(a["mark"] > b["mark"], 1).otherwise(0))
+    mixed = gathered.select(bucket, F.posexplode(F.shuffle(ordered, seed)).alias(slot, "item"))
     counts = marked.groupBy(bucket).agg(F.count("*").alias(first))
     earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket, so this table's size is bounded by the input's bytes over those of a bucket.
     starts = counts.select(bucket, F.coalesce(F.sum(first).over(earlier), F.lit(0)).alias(first))
     place = F.col(first) + F.col(slot)
     dealt = mixed.join(F.broadcast(starts), bucket).withColumn(shard, F.floor(((place + 1) * shards - 1) / F.lit(max(rows, 1))).cast("int"))
-    return dealt.withColumn(slot, place - F.floor(F.col(shard) * F.lit(rows) / shards)).select(*docs.columns, shard, slot)
+    return dealt.withColumn(slot, place - F.floor(F.col(shard) * F.lit(rows) / shards)).select("item.row.*", shard, slot)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
