@@ -91,7 +91,7 @@ def shortened_documents(docs: DataFrame, window: int = WINDOW, levels: int = 2)
     left = docs.filter("doc_id is not null").select(docs["doc_id"].cast("long").alias("doc_id"), document_key(docs["doc_id"], docs["text"]).alias("key"), "text")
     before = None
     for length in doubled_lengths(window, levels):
-        marks = level_marks(left, window, length, before)
+        marks = staged(level_marks(left, window, length, before), "marks")
         repeated = staged(marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last"), "repeated_marks")
         later = "doc_id > first" if length == window else "true"
         lists = marks.join(repeated, "mark").filter(later).groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
