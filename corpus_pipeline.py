@@ -6,15 +6,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.llm import exact_dedup, packing, source_mixing
+from eventlens.llm import exact_dedup, near_dedup, packing, source_mixing, toxicity
 from eventlens.llm.staging import staged
 
 
+def without_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are probably toxic, as learned from the ``labels`` table."""
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+
+
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the largest doc_id."""
     return exact_dedup.drop_exact_copies(docs)
 
 
+def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of near copies, keep the document with the smallest doc_id."""
+    return near_dedup.drop_near_copies(docs)
+
+
 def mix_of_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source supplies its share."""
     return source_mixing.mixed_documents(docs)
@@ -26,7 +36,9 @@ def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 STAGES = [
+    ("toxicity", without_toxic_texts),
     ("exact_dedup", one_of_equal_texts),
+    ("near_dedup", one_of_near_copies),
     ("source_mixing", mix_of_sources),
     ("packing", training_sequences),
 ]

@@ -8,8 +8,10 @@ share, so stray foreign words do not count as a second language.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +29,15 @@ STRETCH = 1 << 20
 ROUNDS = 20
 
 
+@cache
 def letter_table() -> np.ndarray:
-    """For each character of the basic plane its lower-case letter's code, or 0 where it is no letter."""
-    return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(1 << 16)], np.uint32)
+    """For each character its lower-case letter's code, or 0 where it is no letter."""
+    return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(sys.maxunicode + 1)], np.uint32)
 
 
 def letter_codes(text: str, table: np.ndarray) -> np.ndarray:
     """The text's letters as codes; each run of other characters is one 0, as are both ends."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(codes < len(table), table[np.minimum(codes, len(table) - 1)], codes)
+    codes = table[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
     codes = np.concatenate([[np.uint32(0)], codes, [np.uint32(0)]])
     return codes[np.r_[True, (codes[1:] != 0) | (codes[:-1] != 0)]]
 

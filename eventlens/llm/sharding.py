@@ -35,10 +35,10 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11, bucke
     rows, size = docs.select(F.count("*"), F.sum(text_bytes(docs["text"]))).first()
     buckets = max(1, -(-(size or 0) // bucket_bytes))
     mark = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
-    marked = docs.select(F.pmod(mark, F.lit(buckets)).alias(bucket), F.struct(mark.alias("mark"), F.struct(*docs.columns).alias("row")).alias("item"))
+    marked = docs.select(F.pmod(mark, F.lit(buckets)).cast("int").alias(bucket), F.struct(mark.alias("mark"), F.struct(*docs.columns).alias("row")).alias("item"))
     # Rows arrive in any order, so each bucket is put in a fixed one first. shuffle() is a Fisher-Yates shuffle
     # that draws by partition, hence the fixed place of each bucket.
-    gathered = marked.repartitionById(buckets, F.col(bucket).cast("int")).groupBy(bucket).agg(F.collect_list("item").alias("items"))
+    gathered = marked.repartitionById(buckets, bucket).groupBy(bucket).agg(F.collect_list("item").alias("items"))
     ordered = F.array_sort("items", lambda a, b: F.when(a["mark"] < b["mark"], -1).when(a["mark"] > b["mark"], 1).otherwise(0))
     mixed = gathered.select(bucket, F.posexplode(F.shuffle(ordered, seed)).alias(slot, "item"))
     counts = marked.groupBy(bucket).agg(F.count("*").alias(first))
