@@ -27,14 +27,14 @@ def floor_div(c: str | Column, d: int) -> Column:
 
 
 def slot_of(user_id: str | Column, bits: int = SLOT_BITS, seed: int = SLOT_SEED) -> Column:
-    """Slot of a user in the one-hash bitmap.
+    """Slot of a user with an integer id in the one-hash bitmap; for text ids use :func:`slot_of_fold`.
 
     ``h`` starts at 0 and becomes ``h * seed + code`` for each character of the
     decimal user id, taken modulo ``bits``. The id is left-padded with NUL
     characters, whose code 0 keeps ``h`` at 0, so the fold is a fixed chain of
     20 arithmetic steps that code generation compiles to straight-line code.
     """
-    text = F.lpad(col_of(user_id).cast("string"), _MAX_DECIMAL_CHARS, "\u0000")
+    text = F.lpad(col_of(user_id).cast("long").cast("string"), _MAX_DECIMAL_CHARS, "\u0000")
     h = F.lit(0).cast("long")
     for i in range(1, _MAX_DECIMAL_CHARS + 1):
         h = F.pmod(h * F.lit(seed) + F.ascii(F.substring(text, i, 1)).cast("long"), F.lit(bits))
@@ -42,7 +42,7 @@ def slot_of(user_id: str | Column, bits: int = SLOT_BITS, seed: int = SLOT_SEED)
 
 
 def slot_of_fold(user_id: str | Column, bits: int = SLOT_BITS, seed: int = SLOT_SEED) -> Column:
-    """The same slot as :func:`slot_of`, written as an array fold (used to cross-check)."""
+    """The same slot for ids of any length and kind, folded over all characters of their text."""
     chars = F.split(col_of(user_id).cast("string"), "")
     return F.aggregate(
         chars,

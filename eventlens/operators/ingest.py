@@ -21,9 +21,9 @@ from eventlens.operators.events import dedupe
 
 ON_ERROR = ("fail", "drop", "keep")
 
-# Epoch seconds that a TIMESTAMP can hold (years 0001 to 9999).
-_MIN_EPOCH = -62135596800
-_MAX_EPOCH = 253402300799
+# Epoch seconds that a TIMESTAMP can hold: 64-bit microseconds.
+_MAX_EPOCH = (2 ** 63 - 1) // 10 ** 6
+_MIN_EPOCH = -_MAX_EPOCH
 _INT_PATTERN = r"^-?[0-9]+$"
 _ACCESS_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"

@@ -120,10 +120,7 @@ def uv_every_n(views: DataFrame, size: int = HOUR, n: int = 100, bits: int = SLO
     new_slots = (rows.groupBy("window_end", "slot").agg(F.min("_n").alias("_first"))
                      .select("window_end", floor_div(F.col("_first") + F.lit(n - 1), n).alias("_k"))
                      .groupBy("window_end", "_k").agg(F.count(F.lit(1)).alias("_new")))
-    checkpoints = (rows.groupBy("window_end").agg(F.max("_n").alias("_total"))
-                       .where(F.col("_total") >= n)
-                       .select("window_end", F.explode(F.sequence(F.lit(1).cast("long"),
-                                                                  floor_div("_total", n))).alias("_k")))
+    checkpoints = rows.where(F.col("_n") % n == 0).select("window_end", floor_div("_n", n).alias("_k"))
     joined = (checkpoints.join(new_slots, ["window_end", "_k"], "left")
                          .select("window_end", "_k", F.coalesce("_new", F.lit(0)).cast("long").alias("_new")))
     running = blocked_running_sum(joined, ["window_end"], "_k", "_new", "uv")

@@ -6,130 +6,55 @@ are emitted. ``ts``, ``size`` and ``slide`` share one unit (seconds or
 milliseconds); results keep that unit.
 
 Copying each row into every window it belongs to costs ``size / slide`` rows per
-input row (360 for one hour sliding by ten seconds). Instead rows are first
-counted per *pane*, a slice of width ``gcd(size, slide)``, with a partial
-aggregate before the shuffle, so hot keys collapse on the map side. Panes are
-then turned into window counts in one of two ways:
-
-* ``expand``: each pane count is copied into the windows that contain it and
-  summed. Cheap when a row lies in few windows (12 for one hour by five minutes).
-* ``frame``: every window start is generated exactly once per key (a pane only
-  adds the starts its predecessor did not), and its count is a range-frame sum
-  over the panes it covers. Work is proportional to the output, not to
-  ``size / slide`` times the panes. The frame runs per key and per time bucket of
-  panes, with the neighbouring buckets' edge panes copied in as a halo, so no
-  window partition grows with the data even for a single global key.
+input row (360 for one hour sliding by ten seconds). Instead a row makes two
+changes: one more from the first window that holds it, one less after the last.
+Changes are summed per key and window start before the shuffle, so hot keys
+collapse on the map side; a running sum over them is the count, which holds until
+the next change. Only then does each stretch of equal counts become windows, which
+no further shuffle carries. Windows are dealt out by key and time bucket, with a
+row's changes cut at the buckets' borders, so no task grows with the data even for
+a single global key.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div
 
-EXPAND_MAX_COPIES = 12
+#: Windows of one key that are summed up in one go.
+BUCKET_WINDOWS = 4096
 
 
 def _ceil_div(c: Column, d: int) -> Column:
     return -floor_div(-c, d)
 
 
-def pane_counts(df: DataFrame, keys: list[str], ts_col: str, width: int) -> DataFrame:
-    """Rows per key and pane of ``width`` (column ``_pane``, count ``_cnt``)."""
-    return (df.select(*keys, floor_div(F.col(ts_col), width).alias("_pane"))
-              .groupBy(*keys, "_pane")
-              .agg(F.count(F.lit(1)).alias("_cnt")))
-
-
-def _start_bounds(pane: Column, g: int, size: int, slide: int) -> tuple[Column, Column]:
-    """Indexes (start / slide) of the first and last window containing a pane."""
-    start = pane * F.lit(g)
-    lo = _ceil_div(start - F.lit(size - 1), slide)
-    hi = floor_div(start, slide)
-    return lo, hi
-
-
-def _expand(counts: DataFrame, keys: list[str], g: int, size: int, slide: int) -> DataFrame:
-    lo, hi = _start_bounds(F.col("_pane"), g, size, slide)
-    return (counts.select(*keys, "_cnt", lo.alias("_lo"), hi.alias("_hi"))
-                  .where(F.col("_lo") <= F.col("_hi"))
-                  .select(*keys, "_cnt", F.explode(F.sequence("_lo", "_hi")).alias("_k"))
-                  .groupBy(*keys, "_k").agg(F.sum("_cnt").alias("cnt")))
-
-
-def _frame(counts: DataFrame, keys: list[str], g: int, size: int, slide: int,
-           bucket_panes: int | None) -> DataFrame:
-    reach = -(-size // g)  # panes covered by one window
-    b = bucket_panes or max(8 * reach, 4096)
-    b = max(b, reach)
-    pane = F.col("_pane")
-    home = floor_div(pane, b)
-    # A pane belongs to its own bucket and, as a halo, to a neighbour whose
-    # windows can reach it: windows generated in bucket h start at most
-    # ``reach - 1`` panes before h and cover at most ``reach - 1`` panes past it.
-    offsets = F.array(
-        F.struct(F.lit(0).alias("d"), F.lit(True).alias("real")),
-        F.struct(F.lit(1).alias("d"), F.lit(False).alias("real")),
-        F.struct(F.lit(-1).alias("d"), F.lit(False).alias("real")),
-    )
-    placed = (counts.select(*keys, "_pane", "_cnt", F.explode(offsets).alias("_o"))
-                    .select(*keys, "_pane", "_cnt",
-                            (home + F.col("_o.d")).alias("_bucket"), F.col("_o.real").alias("_real")))
-    bstart = F.col("_bucket") * F.lit(b)
-    near = (F.col("_real")
-            | ((F.col("_pane") < bstart) & (F.col("_pane") >= bstart - F.lit(reach)))
-            | ((F.col("_pane") >= bstart + F.lit(b)) & (F.col("_pane") < bstart + F.lit(b + reach))))
-    placed = placed.where(near)
-
-    part = [*keys, "_bucket"]
-    by_pane = Window.partitionBy(*part).orderBy("_pane")
-    lo, hi = _start_bounds(pane, g, size, slide)
-    prev_hi = floor_div(F.lag("_pane").over(by_pane) * F.lit(g), slide)
-    with_prev = placed.withColumn("_prev_hi", prev_hi)
-    lo_new = F.when(F.col("_prev_hi").isNull(), lo).otherwise(F.greatest(lo, F.col("_prev_hi") + 1))
-    starts = (with_prev.where(F.col("_real"))
-                       .select(*part, lo_new.alias("_lo"), hi.alias("_hi"))
-                       .where(F.col("_lo") <= F.col("_hi"))
-                       .select(*part, F.explode(F.sequence("_lo", "_hi")).alias("_k")))
-    # Positions are in pane units; a start k sits at k*slide/g (exact: g divides slide).
-    start_rows = starts.select(*part, (F.col("_k") * F.lit(slide // g)).alias("_pos"),
-                               F.lit(0).cast("long").alias("_cnt"), F.col("_k"))
-    pane_rows = with_prev.select(*part, F.col("_pane").alias("_pos"), "_cnt",
-                                 F.lit(None).cast("long").alias("_k"))
-    by_pos = Window.partitionBy(*part).orderBy("_pos").rangeBetween(0, reach - 1)
-    summed = (start_rows.unionByName(pane_rows)
-                        .withColumn("cnt", F.sum("_cnt").over(by_pos))
-                        .where(F.col("_k").isNotNull()))
-    return summed.select(*keys, "_k", "cnt")
-
-
 def sliding_count(df: DataFrame, keys: list[str], ts_col: str, size: int, slide: int,
-                  strategy: str = "auto", bucket_panes: int | None = None) -> DataFrame:
+                  bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
     """Rows per key in every window of ``size`` starting at multiples of ``slide``.
 
     Returns ``*keys, window_start, window_end, cnt`` (times in the unit of
-    ``ts_col``). Null keys form their own group. ``strategy`` is ``expand``,
-    ``frame`` or ``auto`` (expand up to 12 windows per row).
+    ``ts_col``). Null keys form their own group.
     """
     if size <= 0 or slide <= 0:
         raise ValueError("size and slide must be positive")
-    g = math.gcd(size, slide)
-    counts = pane_counts(df, keys, ts_col, g)
-    copies = -(-size // slide)
-    if strategy == "auto":
-        strategy = "expand" if copies <= EXPAND_MAX_COPIES else "frame"
-    if strategy == "expand":
-        out = _expand(counts, keys, g, size, slide)
-    elif strategy == "frame":
-        out = _frame(counts, keys, g, size, slide, bucket_panes)
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}")
-    start = F.col("_k") * F.lit(slide)
-    return out.select(*keys, start.alias("window_start"), (start + F.lit(size)).alias("window_end"),
-                      F.col("cnt").cast("long").alias("cnt"))
+    ts, b = F.col(ts_col), bucket_windows
+    first, after = _ceil_div(ts - F.lit(size - 1), slide), floor_div(ts, slide) + 1
+    held = df.select(*keys, first.alias("_first"), after.alias("_after")).where("_first < _after")
+    buckets = F.sequence(floor_div("_first", b), floor_div(F.col("_after") - 1, b))
+    cut = held.select(*keys, "_first", "_after", F.explode(buckets).alias("_bucket"))
+    start = F.struct(F.greatest(F.col("_first"), F.col("_bucket") * b).alias("k"), F.lit(1).alias("d"))
+    end = F.struct(F.least(F.col("_after"), (F.col("_bucket") + 1) * b).alias("k"), F.lit(-1).alias("d"))
+    changes = (cut.select(*keys, "_bucket", F.explode(F.array(start, end)).alias("_c"))
+                  .groupBy(*keys, "_bucket", F.col("_c.k").alias("_k")).agg(F.sum("_c.d").alias("_d")))
+    in_order = Window.partitionBy(*keys, "_bucket").orderBy("_k")
+    counted = changes.select(*keys, "_k", F.sum("_d").over(in_order).alias("cnt"),
+                             F.lead("_k").over(in_order).alias("_next")).where("cnt > 0")
+    windows = counted.select(*keys, "cnt", F.explode(F.sequence(F.col("_k"), F.col("_next") - 1)).alias("_k"))
+    window_start = F.col("_k") * F.lit(slide)
+    return windows.select(*keys, window_start.alias("window_start"), (window_start + F.lit(size)).alias("window_end"), "cnt")
 
 
 def tumbling_count(df: DataFrame, keys: list[str], ts_col: str, size: int) -> DataFrame:

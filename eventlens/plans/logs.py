@@ -30,15 +30,17 @@ TEXT_FIELDS = {
 def scan_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every text file in ``folder``: ``line``, without its terminator.
 
-    ``\\n``, ``\\r\\n`` and ``\\r`` end a line; files are split across tasks.
+    Lines end at ``\\n``; one ``\\r`` just before it is removed, and any other ``\\r``
+    stays part of the line. Files are split across tasks.
     """
-    return spark.read.text(folder).select(F.col("value").alias("line"))
+    lines = spark.read.text(folder, lineSep="\n")
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("line"))
 
 
 def ingest_text(spark: SparkSession, folder: str, kind: str,
                 on_error: str = "fail") -> tuple[DataFrame, DataFrame | None]:
     """Parse comma-separated log files of ``kind`` into a typed table and a quarantine."""
-    lines = spark.read.text(folder)
+    lines = scan_log_files(spark, folder).select(F.col("line").alias("value"))
     return I.parse_delimited(lines, TEXT_FIELDS[kind], "value", on_error, what=f"{kind} line")
 
 

@@ -98,17 +98,16 @@ def run_unique_visitor_bloom_job(spark: SparkSession, input_path: str, output_di
     row, it never adds to it.
     """
     prepare(spark)
-    views = distinct_views(read_path(spark, input_path, "user_behavior"), "user_id").cache()
+    views = distinct_views(read_path(spark, input_path, "user_behavior"), "user_id")
     paths = {"early": os.path.join(output_dir, "early"), "counts": os.path.join(output_dir, "counts")}
     _write(V.uv_every_n(views, size, n), paths["early"])
-    upsert_counts(spark, paths["counts"], V.slot_visitors(views, size), ["window_end"], "uv")
-    views.unpersist()
+    upsert_counts(paths["counts"], V.slot_visitors(views, size), ["window_end"], "uv")
     return paths
 
 
 def bloom_counts(spark: SparkSession, path: str) -> DataFrame:
     """The keyed hourly slot-count table written by :func:`run_unique_visitor_bloom_job`."""
-    return read_counts(spark, path)
+    return read_counts(spark, path, ["window_end"], "uv")
 
 
 def _behavior_path(input_dir: str) -> str:

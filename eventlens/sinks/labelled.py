@@ -19,8 +19,11 @@ from eventlens.session import scratch_path
 
 
 def write_labelled(df: DataFrame, root: str, label_col: str = "label") -> None:
-    """Write ``df`` under ``root`` partitioned by ``label_col``, replacing only the labels written."""
-    (df.repartition(label_col).write.mode("overwrite")
+    """Write ``df`` under ``root`` partitioned by ``label_col``, replacing only the labels written.
+
+    Rows are rebalanced by label: small labels give one file each, and a large one is split over tasks.
+    """
+    (df.hint("rebalance", label_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(label_col).parquet(root))
 

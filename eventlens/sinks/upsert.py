@@ -1,118 +1,62 @@
-"""A keyed table of running counts that batches are merged into in place.
-
-The table is Parquet, partitioned by the day of ``window_end``
-(``_day = window_end div 86400``). Merging a batch rewrites only the days the
-batch touches: their stored rows and the batch are reduced to one row per key
-keeping the largest count (running counts only grow), staged in the shared
-checkpoint folder, then written back with dynamic partition overwrite. Merging
-the same batch again, or after a restart, therefore changes nothing, and
-untouched days are never read or rewritten.
+"""Keyed tables that batches of changes are merged into, safe to replay.
+
+A table is a folder of changes. A batch only adds files, or replaces the files
+that an earlier attempt of the same batch left, and readers reduce the changes to
+one row per key. So a job that dies at any point loses nothing that was stored, a
+replayed batch changes nothing, no batch rewrites older rows, and each write uses
+as many tasks as the batch has partitions. Batches numbered by a stream belong to
+its checkpoint: use one table per checkpoint. To shorten a long history, write
+what the reader returns to a new table.
 """
 
 from __future__ import annotations
 
+import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import floor_div
-from eventlens.session import scratch_path
+BATCH_COL = "_batch"
 
-DAY_COL = "_day"
 
+def _write_batch(changes: DataFrame, path: str, batch_id: int) -> None:
+    changes.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={int(batch_id)}"))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
+def upsert_counts(path: str, updates: DataFrame, keys: list[str], value: str) -> None:
+    """Add running counts to the table at ``path``; a key's largest ``value`` counts."""
+    updates.groupBy(*keys).agg(F.max(value).alias(value)).write.mode("append").parquet(path)
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table without its partition column."""
-    return spark.read.parquet(path).drop(DAY_COL)
 
+def read_counts(spark: SparkSession, path: str, keys: list[str], value: str) -> DataFrame:
+    """The latest count of each key in a table kept by :func:`upsert_counts`."""
+    return spark.read.parquet(path).groupBy(*keys).agg(F.max(value).alias(value))
 
-def upsert_counts(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], value: str,
-                  time_col: str = "window_end") -> None:
-    """Merge ``updates`` into the keyed table at ``path``, keeping the largest ``value`` per key."""
-    batch = (updates.groupBy(*keys).agg(F.max(value).alias(value))
-                    .withColumn(DAY_COL, floor_div(F.col(time_col), 86400)))
-    merged = batch
-    if _exists(spark, path):
-        touched = batch.select(DAY_COL).distinct()
-        stored = spark.read.parquet(path).join(touched, DAY_COL, "left_semi")
-        merged = (stored.select(*keys, value, DAY_COL).unionByName(batch.select(*keys, value, DAY_COL))
-                        .groupBy(*keys, DAY_COL).agg(F.max(value).alias(value)))
-    staged = scratch_path(spark, "upsert-stage")
-    merged.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition(DAY_COL).write
-          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(DAY_COL).parquet(path))
 
+def add_counts(path: str, deltas: DataFrame, keys: list[str], value: str, batch_id: int) -> None:
+    """Add batch ``batch_id``'s ``deltas`` to the counts at ``path``, once however often it is replayed."""
+    _write_batch(deltas.groupBy(*keys).agg(F.sum(value).cast("long").alias(value)), path, batch_id)
 
-BATCH_COL = "_batch"
 
+def read_added(spark: SparkSession, path: str, keys: list[str], value: str) -> DataFrame:
+    """The sum of each key in a table kept by :func:`add_counts`."""
+    return spark.read.parquet(path).groupBy(*keys).agg(F.sum(value).alias(value))
 
-def add_counts(spark: SparkSession, path: str, deltas: DataFrame, keys: list[str], value: str, batch_id: int,
-               time_col: str = "window_end") -> None:
-    """Add batch ``batch_id``'s ``deltas`` to the keyed counts at ``path``, at most once per key.
 
-    Every stored row records the last batch added to it (``_batch``). A key
-    whose row already holds this batch or a later one is left alone, so a batch
-    replayed after a failure, even one that had rewritten only some days, adds
-    nothing twice. Only the days the batch touches are read and rewritten.
-    """
-    batch = (deltas.groupBy(*keys).agg(F.sum(value).cast("long").alias("_delta"))
-                   .withColumn(DAY_COL, floor_div(F.col(time_col), 86400)))
-    cols = [*keys, value, BATCH_COL, DAY_COL]
-    fresh = batch.select(*keys, F.col("_delta").alias(value), F.lit(batch_id).cast("long").alias(BATCH_COL), DAY_COL)
-    merged = fresh
-    if _exists(spark, path):
-        touched = batch.select(DAY_COL).distinct()
-        stored = spark.read.parquet(path).join(touched, DAY_COL, "left_semi").select(*cols)
-        both = stored.alias("s").join(batch.alias("b"), [*keys, DAY_COL], "full")
-        apply = F.col("b._delta").isNotNull() & (F.coalesce(F.col(f"s.{BATCH_COL}"), F.lit(-1)) < batch_id)
-        merged = both.select(
-            *keys,
-            F.when(apply, F.coalesce(F.col(f"s.{value}"), F.lit(0)) + F.col("b._delta"))
-             .otherwise(F.col(f"s.{value}")).cast("long").alias(value),
-            F.when(apply, F.lit(batch_id)).otherwise(F.col(f"s.{BATCH_COL}")).cast("long").alias(BATCH_COL),
-            DAY_COL)
-    staged = scratch_path(spark, "upsert-stage")
-    merged.select(*cols).write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition(DAY_COL).write
-          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(DAY_COL).parquet(path))
-
-
-def read_added(spark: SparkSession, path: str) -> DataFrame:
-    """A table kept by :func:`add_counts`, without its bookkeeping columns."""
-    return read_counts(spark, path).drop(BATCH_COL)
-
-
-def apply_changes(spark: SparkSession, path: str, changes: DataFrame, keys: list[str], day_of: Column,
-                  op_col: str = "op") -> None:
-    """Apply row changes to the keyed table at ``path``: ``upsert`` replaces a key's row, ``delete`` removes it.
-
-    ``day_of`` gives a row's day partition and must be the same for every
-    version of a key. Only the touched days are read and rewritten; applying
-    the same changes again leaves the table as it is.
+def apply_changes(path: str, changes: DataFrame, batch_id: int) -> None:
+    """Store batch ``batch_id``'s row changes: ``op`` is ``upsert`` or ``delete``, other columns are the row."""
+    _write_batch(changes, path, batch_id)
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The rows of a table kept by :func:`apply_changes`.
+
+    A key's latest batch decides; where it both deletes and upserts a key, the upsert holds.
     """
-    changed = changes.withColumn(DAY_COL, day_of)
-    cols = [c for c in changes.columns if c != op_col] + [DAY_COL]
-    upserts = changed.where(F.col(op_col) == "upsert").select(*cols)
-    merged = upserts
-    if _exists(spark, path):
-        touched = changed.select(DAY_COL).distinct()
-        stored = spark.read.parquet(path).join(touched, DAY_COL, "left_semi").select(*cols)
-        kept = stored.join(changed.select(*keys, DAY_COL), [*keys, DAY_COL], "left_anti")
-        merged = kept.unionByName(upserts)
-    staged = scratch_path(spark, "upsert-stage")
-    merged.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition(DAY_COL).write
-          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(DAY_COL).parquet(path))
-
-
-__all__ = ["upsert_counts", "read_counts", "add_counts", "read_added", "apply_changes"]
+    changes = spark.read.parquet(path)
+    rest = [c for c in changes.columns if c not in (*keys, "op", BATCH_COL)]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct("op", *rest), F.struct(BATCH_COL, "op")).alias("_row"))
+    return latest.where(F.col("_row.op") == "upsert").select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
+__all__ = ["upsert_counts", "read_counts", "add_counts", "read_added", "apply_changes", "read_current"]

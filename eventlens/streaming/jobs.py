@@ -3,7 +3,8 @@
 Every job takes the folder its log lands in, an output folder, a checkpoint
 folder and the watermark ``delay`` in seconds, runs until the input available
 now is consumed (``once``) or forever, and can be restarted on the same
-checkpoint. With ``delay`` at least the input's greatest lateness, the output
+checkpoint. A micro-batch takes all files that have landed, or the oldest
+``max_files``, which bounds its size while a job catches up. With ``delay`` at least the input's greatest lateness, the output
 after all windows closed equals the batch analysis; rows later than that are
 dropped.
 """
@@ -39,29 +40,29 @@ from eventlens.streaming.windows import codegen_ok, stream_sliding_count, stream
 DAY_SECONDS = 86400
 
 
-def behavior_views(spark: SparkSession, folder: str, delay: int, *cols: str) -> DataFrame:
+def behavior_views(spark: SparkSession, folder: str, delay: int, max_files: int | None, *cols: str) -> DataFrame:
     """Page views of a streaming behavior log, one per delivered event, with event time."""
-    stream = with_event_time(read_log_stream(spark, folder, "user_behavior"), seconds_time(), delay)
+    stream = with_event_time(read_log_stream(spark, folder, "user_behavior", max_files), seconds_time(), delay)
     return distinct_events(filter_page_views(stream).select(*cols, "seq", EVENT_TIME))
 
 
 def page_view_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
-                     once: bool = True) -> None:
+                     once: bool = True, max_files: int | None = None) -> None:
     """Page views per closed hour: ``window_end, cnt``."""
     prepare(spark)
-    counts = stream_tumbling_count(behavior_views(spark, folder, delay), [], HOUR)
+    counts = stream_tumbling_count(behavior_views(spark, folder, delay, max_files), [], HOUR)
     run_to_end(append_table(counts.select("window_end", "cnt"), output, checkpoint, once))
 
 
 def unique_visitor_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
-                          once: bool = True) -> None:
+                          once: bool = True, max_files: int | None = None) -> None:
     """Exact distinct visitors per closed hour: ``window_end, uv``.
 
     One stateful row per (hour, visitor) feeds a per-hour count of those rows,
     chained in one query; a crawler's many views cost one row of state.
     """
     prepare(spark)
-    views = behavior_views(spark, folder, delay, "user_id")
+    views = behavior_views(spark, folder, delay, max_files, "user_id")
     users = views.groupBy(F.window(EVENT_TIME, f"{HOUR} seconds").alias("_w"), "user_id").agg(F.count(F.lit(1)))
     per_hour = (users.groupBy(F.window(F.window_time("_w"), f"{HOUR} seconds").alias("_h"))
                      .agg(F.count(F.lit(1)).alias("uv"))
@@ -70,10 +71,12 @@ def unique_visitor_stream(spark: SparkSession, folder: str, output: str, checkpo
 
 
 def approx_visitor_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
-                          once: bool = True, lg_config_k: int = 12) -> None:
+                          once: bool = True, max_files: int | None = None, lg_config_k: int = 12) -> None:
     """Estimated distinct visitors per closed hour from a fixed-size sketch per hour: ``window_end, uv_estimate``."""
     prepare(spark)
-    views = behavior_views(spark, folder, delay, "user_id")
+    # A sketch counts copies of a view once, so no state is kept to remove them.
+    stream = with_event_time(read_log_stream(spark, folder, "user_behavior", max_files), seconds_time(), delay)
+    views = filter_page_views(stream).select("user_id", EVENT_TIME)
     sketches = (views.groupBy(F.window(EVENT_TIME, f"{HOUR} seconds").alias("_w"))
                      .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("_s")))
     out = sketches.select(F.unix_seconds(F.col("_w.end")).alias("window_end"),
@@ -81,26 +84,26 @@ def approx_visitor_stream(spark: SparkSession, folder: str, output: str, checkpo
     run_to_end(append_table(out, output, checkpoint, once))
 
 
-def _marketing(spark: SparkSession, folder: str, delay: int) -> DataFrame:
-    stream = with_event_time(read_log_stream(spark, folder, "app_marketing"), millis_time(), delay)
+def _marketing(spark: SparkSession, folder: str, delay: int, max_files: int | None) -> DataFrame:
+    stream = with_event_time(read_log_stream(spark, folder, "app_marketing", max_files), millis_time(), delay)
     return distinct_events(filter_uninstalls(stream).select("channel", "behavior", "seq", EVENT_TIME))
 
 
 def marketing_by_channel_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                                delay: int = 0, once: bool = True) -> None:
+                                delay: int = 0, once: bool = True, max_files: int | None = None) -> None:
     """Actions per channel and behavior, uninstalls dropped, per closed window: ``window_start, channel, behavior, cnt``."""
     prepare(spark)
-    counts = stream_sliding_count(_marketing(spark, folder, delay), ["channel", "behavior"],
+    counts = stream_sliding_count(_marketing(spark, folder, delay, max_files), ["channel", "behavior"],
                                   MARKETING_WINDOW_MS // 1000, MARKETING_SLIDE_MS // 1000)
     run_to_end(append_table(counts.select("window_start", "channel", "behavior", "cnt"), output, checkpoint, once,
                             codegen=codegen_ok(MARKETING_WINDOW_MS // 1000, MARKETING_SLIDE_MS // 1000)))
 
 
 def marketing_total_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                           delay: int = 0, once: bool = True) -> None:
+                           delay: int = 0, once: bool = True, max_files: int | None = None) -> None:
     """All actions except uninstalls per closed window, under the labels of a total."""
     prepare(spark)
-    counts = stream_sliding_count(_marketing(spark, folder, delay), [],
+    counts = stream_sliding_count(_marketing(spark, folder, delay, max_files), [],
                                   MARKETING_WINDOW_MS // 1000, MARKETING_SLIDE_MS // 1000)
     out = counts.select("window_start", F.lit(TOTAL_CHANNEL).alias("channel"),
                         F.lit(TOTAL_BEHAVIOR).alias("behavior"), "cnt")
@@ -109,10 +112,10 @@ def marketing_total_stream(spark: SparkSession, folder: str, output: str, checkp
 
 
 def ad_province_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                       delay: int = 0, once: bool = True) -> None:
+                       delay: int = 0, once: bool = True, max_files: int | None = None) -> None:
     """Ad clicks per province per closed window: ``window_end, province, cnt``."""
     prepare(spark)
-    stream = with_event_time(read_log_stream(spark, folder, "ad_click_log"), seconds_time(), delay)
+    stream = with_event_time(read_log_stream(spark, folder, "ad_click_log", max_files), seconds_time(), delay)
     clicks = distinct_events(stream.select("province", "seq", EVENT_TIME))
     counts = stream_sliding_count(clicks, ["province"], AD_WINDOW, AD_SLIDE)
     run_to_end(append_table(counts.select("window_end", "province", "cnt"), output, checkpoint, once,
@@ -127,27 +130,28 @@ def _write_ranking(key: str, n: int):
 
 
 def hot_items_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
-                     once: bool = True, n: int = 3) -> None:
+                     once: bool = True, max_files: int | None = None, n: int = 3) -> None:
     """Top ``n`` items of every closed window, one ranking per window: ``window_end, rank, item_id, cnt``.
 
     All counts of a window are emitted in the micro-batch that closes it, so
     each micro-batch is ranked on its own, with the batch ``top_n``.
     """
     prepare(spark)
-    counts = stream_sliding_count(behavior_views(spark, folder, delay, "item_id"), ["item_id"],
+    counts = stream_sliding_count(behavior_views(spark, folder, delay, max_files, "item_id"), ["item_id"],
                                   ITEM_WINDOW, ITEM_SLIDE)
     run_to_end(batch_tables(counts.select("window_end", "item_id", "cnt"), _write_ranking("item_id", n),
                             output, checkpoint, once))
 
 
-def stream_log_lines(spark: SparkSession, folder: str, output: str, checkpoint: str, once: bool = True) -> None:
+def stream_log_lines(spark: SparkSession, folder: str, output: str, checkpoint: str, once: bool = True,
+                     max_files: int | None = None) -> None:
     """Every line of every text file landing in ``folder``, once: ``line``."""
-    lines = read_text_stream(spark, folder).select(F.col("value").alias("line"))
+    lines = read_text_stream(spark, folder, max_files).select(F.col("value").alias("line"))
     run_to_end(append_table(lines, output, checkpoint, once))
 
 
 def access_log_stream_ingest(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                             once: bool = True) -> dict[str, str]:
+                             once: bool = True, max_files: int | None = None) -> dict[str, str]:
     """Typed requests from access-log files landing in ``folder``, bad lines to a quarantine.
 
     Writes ``<output>/requests`` (client_id, user_id, method, url, ts) and
@@ -155,7 +159,7 @@ def access_log_stream_ingest(spark: SparkSession, folder: str, output: str, chec
     """
     prepare(spark)
     paths = {"requests": os.path.join(output, "requests"), "quarantine": os.path.join(output, "quarantine")}
-    lines = read_text_stream(spark, folder).select(F.lit(0).cast("long").alias("seq"), F.col("value").alias("line"))
+    lines = read_text_stream(spark, folder, max_files).select(F.lit(0).cast("long").alias("seq"), F.col("value").alias("line"))
 
     def write(batch: DataFrame, sub: str) -> None:
         batch = batch.persist()
@@ -169,23 +173,15 @@ def access_log_stream_ingest(spark: SparkSession, folder: str, output: str, chec
     return paths
 
 
-def hot_urls_stream_counts(spark: SparkSession, folder: str, delay: int) -> DataFrame:
-    """Non-static request counts per url and window of a streaming access log (for ranking)."""
-    lines = read_log_stream(spark, folder, "access_lines")
-    parsed, _ = parse_access_lines(lines, on_error="drop", distinct=False, keep=("seq", "url", "ts"))
-    reqs = with_event_time(filter_static_assets(parsed), F.col("ts"), delay)
-    return distinct_events(reqs.select("url", "seq", EVENT_TIME))
-
-
-def _pays_stream(spark: SparkSession, folder: str, delay: int) -> DataFrame:
-    orders = with_event_time(read_log_stream(spark, folder, "order_log"), seconds_time(), delay)
+def _pays_stream(spark: SparkSession, folder: str, delay: int, max_files: int | None) -> DataFrame:
+    orders = with_event_time(read_log_stream(spark, folder, "order_log", max_files), seconds_time(), delay)
     pays = orders.where((F.col("event_type") == "pay") & (F.col("tx_id") != ""))
     pays = distinct_events(pays.select("tx_id", "order_id", "ts", "seq", EVENT_TIME))
     return pays.select("tx_id", "order_id", F.col("ts").alias("pay_ts"), F.col(EVENT_TIME).alias("_pt"))
 
 
-def _receipts_stream(spark: SparkSession, folder: str, delay: int) -> DataFrame:
-    receipts = with_event_time(read_log_stream(spark, folder, "receipt_log"), seconds_time(), delay)
+def _receipts_stream(spark: SparkSession, folder: str, delay: int, max_files: int | None) -> DataFrame:
+    receipts = with_event_time(read_log_stream(spark, folder, "receipt_log", max_files), seconds_time(), delay)
     receipts = distinct_events(receipts.select("tx_id", "pay_channel", "ts", "seq", EVENT_TIME))
     return receipts.select(F.col("tx_id").alias("r_tx_id"), "pay_channel", F.col("ts").alias("receipt_ts"),
                            F.col(EVENT_TIME).alias("_rt"))
@@ -199,7 +195,7 @@ def _tx_condition(lower: int, upper: int):
 
 
 def tx_join_stream(spark: SparkSession, order_folder: str, receipt_folder: str, output: str, checkpoint: str,
-                   pay_delay: int = 0, receipt_delay: int = 0, once: bool = True,
+                   pay_delay: int = 0, receipt_delay: int = 0, once: bool = True, max_files: int | None = None,
                    lower: int = -20, upper: int = 15) -> None:
     """Every pay and receipt of one transaction with ``pay_ts+lower <= receipt_ts <= pay_ts+upper``.
 
@@ -207,15 +203,15 @@ def tx_join_stream(spark: SparkSession, order_folder: str, receipt_folder: str,
     other side's watermark shows no partner can still arrive.
     """
     prepare(spark)
-    pays = _pays_stream(spark, order_folder, pay_delay)
-    receipts = _receipts_stream(spark, receipt_folder, receipt_delay)
+    pays = _pays_stream(spark, order_folder, pay_delay, max_files)
+    receipts = _receipts_stream(spark, receipt_folder, receipt_delay, max_files)
     pairs = pays.join(receipts, _tx_condition(lower, upper), "inner")
     out = pairs.select("tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts")
     run_to_end(append_table(out, output, checkpoint, once))
 
 
 def tx_match_stream(spark: SparkSession, order_folder: str, receipt_folder: str, output: str, checkpoint: str,
-                    pay_delay: int = 0, receipt_delay: int = 0, once: bool = True,
+                    pay_delay: int = 0, receipt_delay: int = 0, once: bool = True, max_files: int | None = None,
                     pay_wait: int = 5, receipt_wait: int = 3) -> None:
     """Matched pays and receipts and, once their waits pass, the unmatched ones.
 
@@ -226,8 +222,8 @@ def tx_match_stream(spark: SparkSession, order_folder: str, receipt_folder: str,
     ``unmatched_pay``, ``unmatched_receipt``), so each kind reads back alone.
     """
     prepare(spark)
-    pays = _pays_stream(spark, order_folder, pay_delay)
-    receipts = _receipts_stream(spark, receipt_folder, receipt_delay)
+    pays = _pays_stream(spark, order_folder, pay_delay, max_files)
+    receipts = _receipts_stream(spark, receipt_folder, receipt_delay, max_files)
     joined = pays.join(receipts, _tx_condition(-receipt_wait, pay_wait), "full_outer")
     status = (F.when(F.col("tx_id").isNull(), F.lit("unmatched_receipt"))
                .when(F.col("r_tx_id").isNull(), F.lit("unmatched_pay"))
@@ -242,13 +238,21 @@ def tx_match_stream(spark: SparkSession, order_folder: str, receipt_folder: str,
 
 
 def ad_geo_report_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
-                         once: bool = True) -> None:
-    """Clicks per province per closed window into ``<output>/counts``."""
-    ad_province_stream(spark, folder, os.path.join(output, "counts"), checkpoint, delay, once)
+                         once: bool = True, max_files: int | None = None, max_count: int = MAX_CLICKS) -> None:
+    """Clicks per province per closed window into ``<output>/counts``, warnings into ``<output>/blacklist``.
 
+    A warning ``user_id, ad_id, day, ts`` comes once per user, ad and UTC day, at the first click over ``max_count``.
+    """
+    prepare(spark)
+    capped = capped_clicks_stream(spark, folder, delay, max_files, max_count)
+    warnings = append_table(_warnings(capped), os.path.join(output, "blacklist"), os.path.join(checkpoint, "blacklist"), once)
+    ad_province_stream(spark, folder, os.path.join(output, "counts"), os.path.join(checkpoint, "counts"), delay, once,
+                       max_files)
+    run_to_end(warnings)
 
-def _attempts(spark: SparkSession, folder: str, delay: int) -> DataFrame:
-    stream = with_event_time(read_log_stream(spark, folder, "login_log"), seconds_time(), delay)
+
+def _attempts(spark: SparkSession, folder: str, delay: int, max_files: int | None) -> DataFrame:
+    stream = with_event_time(read_log_stream(spark, folder, "login_log", max_files), seconds_time(), delay)
     return distinct_events(stream.select("user_id", "status", "ts", "seq", EVENT_TIME))
 
 
@@ -257,33 +261,33 @@ _PAIR_SCHEMA = "user_id bigint, first_fail_ts bigint, last_fail_ts bigint"
 
 
 def login_fail_alert_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 3,
-                            once: bool = True, within: int = ALERT_WITHIN) -> None:
+                            once: bool = True, max_files: int | None = None, within: int = ALERT_WITHIN) -> None:
     """Each fail whose preceding attempt of the account is a fail less than ``within`` s earlier.
 
     Appends ``user_id, first_fail_ts, last_fail_ts``; attempts are judged in
     event order once the watermark passes them.
     """
     prepare(spark)
-    out = ordered_fold(_attempts(spark, folder, delay), ["user_id"], _ATTEMPT_COLS, ["ts", "seq"],
+    out = ordered_fold(_attempts(spark, folder, delay, max_files), ["user_id"], _ATTEMPT_COLS, ["ts", "seq"],
                        fail_pairs_step(within), _PAIR_SCHEMA)
     run_to_end(append_table(out, output, checkpoint, once))
 
 
 def login_fail_pattern_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 3,
-                              once: bool = True, within: int = PATTERN_WITHIN) -> None:
+                              once: bool = True, max_files: int | None = None, within: int = PATTERN_WITHIN) -> None:
     """Two adjacent fails of one account less than ``within`` s apart: ``user_id, first_fail_ts, last_fail_ts``."""
-    login_fail_alert_stream(spark, folder, output, checkpoint, delay, once, within)
+    login_fail_alert_stream(spark, folder, output, checkpoint, delay, once, max_files, within)
 
 
 def login_fail_bursts_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 3,
-                             once: bool = True, min_fails: int = BURST_MIN_FAILS,
+                             once: bool = True, max_files: int | None = None, min_fails: int = BURST_MIN_FAILS,
                              horizon: int = BURST_HORIZON) -> None:
     """Bursts of fails per account, each appended when its deadline passes.
 
     Appends ``user_id, first_fail_ts, last_fail_ts, fails``.
     """
     prepare(spark)
-    out = ordered_fold(_attempts(spark, folder, delay), ["user_id"], _ATTEMPT_COLS, ["ts", "seq"],
+    out = ordered_fold(_attempts(spark, folder, delay, max_files), ["user_id"], _ATTEMPT_COLS, ["ts", "seq"],
                        fail_bursts_step(min_fails, horizon),
                        "user_id bigint, first_fail_ts bigint, last_fail_ts bigint, fails bigint")
     run_to_end(append_table(out, output, checkpoint, once))
@@ -293,8 +297,8 @@ def _write_by_status(batch: DataFrame, folder: str) -> None:
     batch.write.mode("overwrite").partitionBy("status").parquet(folder)
 
 
-def _order_events(spark: SparkSession, folder: str, delay: int) -> DataFrame:
-    stream = with_event_time(read_log_stream(spark, folder, "order_log"), seconds_time(), delay)
+def _order_events(spark: SparkSession, folder: str, delay: int, max_files: int | None) -> DataFrame:
+    stream = with_event_time(read_log_stream(spark, folder, "order_log", max_files), seconds_time(), delay)
     events = stream.where(F.col("event_type").isin("create", "pay"))
     return distinct_events(events.select("order_id", "event_type", has_tx().alias("has_tx"), "ts", "seq",
                                          F.when(F.col("event_type") == "create", 0).otherwise(1).alias("_r"),
@@ -305,7 +309,7 @@ _ORDER_COLS = [("event_type", "string"), ("has_tx", "boolean"), ("ts", "bigint")
 
 
 def order_timeout_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
-                         once: bool = True, within: int = PAY_WITHIN) -> None:
+                         once: bool = True, max_files: int | None = None, within: int = PAY_WITHIN) -> None:
     """Each create, ``paid`` by its first later pay within ``within`` s, or ``timed_out`` at its deadline.
 
     Rows ``order_id, create_ts, status, pay_ts`` are written per micro-batch
@@ -313,19 +317,20 @@ def order_timeout_stream(spark: SparkSession, folder: str, output: str, checkpoi
     side output. An order's state is dropped when no create of it is waiting.
     """
     prepare(spark)
-    out = ordered_fold(_order_events(spark, folder, delay), ["order_id"], _ORDER_COLS,
+    out = ordered_fold(_order_events(spark, folder, delay, max_files), ["order_id"], _ORDER_COLS,
                        ["ts", "_r", "seq"], create_pay_step(within),
                        "order_id bigint, create_ts bigint, status string, pay_ts bigint")
     run_to_end(batch_tables(out, _write_by_status, output, checkpoint, once))
 
 
-def capped_clicks_stream(spark: SparkSession, folder: str, delay: int, max_count: int = MAX_CLICKS) -> DataFrame:
+def capped_clicks_stream(spark: SparkSession, folder: str, delay: int, max_files: int | None = None,
+                         max_count: int = MAX_CLICKS) -> DataFrame:
     """Clicks numbered per (user, ad, UTC day) in event order, with the cap applied.
 
     Rows ``kind, user_id, ad_id, province, city, ts, seq``: ``click`` for the
     first ``max_count`` of a key and day, ``blacklist`` once, for the next one.
     """
-    stream = with_event_time(read_log_stream(spark, folder, "ad_click_log"), seconds_time(), delay)
+    stream = with_event_time(read_log_stream(spark, folder, "ad_click_log", max_files), seconds_time(), delay)
     clicks = distinct_events(stream.select("user_id", "ad_id", "province", "city", "ts", "seq", EVENT_TIME))
     clicks = clicks.withColumn("day", floor_div(F.col("ts"), DAY_SECONDS))
     return ordered_fold(clicks, ["user_id", "ad_id", "day"],
@@ -335,8 +340,14 @@ def capped_clicks_stream(spark: SparkSession, folder: str, delay: int, max_count
                         "ts bigint, seq bigint")
 
 
+def _warnings(capped: DataFrame) -> DataFrame:
+    """The first click over the cap of each user, ad and UTC day."""
+    day = F.date_from_unix_date(floor_div(F.col("ts"), DAY_SECONDS)).alias("day")
+    return capped.where(F.col("kind") == "blacklist").select("user_id", "ad_id", day, "ts")
+
+
 def ad_click_cap_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
-                        once: bool = True, max_count: int = MAX_CLICKS) -> dict[str, str]:
+                        once: bool = True, max_files: int | None = None, max_count: int = MAX_CLICKS) -> dict[str, str]:
     """Passing clicks into ``<output>/clicks``, one warning per key and day into ``<output>/blacklist``.
 
     ``clicks`` keeps the log's columns; ``blacklist`` holds ``user_id, ad_id,
@@ -344,17 +355,14 @@ def ad_click_cap_stream(spark: SparkSession, folder: str, output: str, checkpoin
     """
     prepare(spark)
     paths = {"clicks": os.path.join(output, "clicks"), "blacklist": os.path.join(output, "blacklist")}
-    capped = capped_clicks_stream(spark, folder, delay, max_count)
+    capped = capped_clicks_stream(spark, folder, delay, max_files, max_count)
 
     def write(batch: DataFrame, sub: str) -> None:
         batch = batch.persist()
         name = os.path.basename(sub)
         (batch.where(F.col("kind") == "click").drop("kind")
               .write.mode("overwrite").parquet(os.path.join(paths["clicks"], name)))
-        (batch.where(F.col("kind") == "blacklist")
-              .select("user_id", "ad_id", F.date_from_unix_date(floor_div(F.col("ts"), DAY_SECONDS)).alias("day"),
-                      "ts")
-              .write.mode("overwrite").parquet(os.path.join(paths["blacklist"], name)))
+        _warnings(batch).write.mode("overwrite").parquet(os.path.join(paths["blacklist"], name))
         batch.unpersist()
 
     run_to_end(batch_tables(capped, write, output, checkpoint, once))
@@ -362,7 +370,7 @@ def ad_click_cap_stream(spark: SparkSession, folder: str, output: str, checkpoin
 
 
 def unique_visitor_bloom_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
-                                once: bool = True) -> None:
+                                once: bool = True, max_files: int | None = None) -> None:
     """Hourly bitmap-slot visitors kept current in the keyed table ``output``: ``window_end, uv``.
 
     A view's event time is the start of its hour, watermarked ``delay`` plus an
@@ -375,15 +383,14 @@ def unique_visitor_bloom_stream(spark: SparkSession, folder: str, output: str, c
     when a batch is replayed.
     """
     prepare(spark)
-    stream = filter_page_views(read_log_stream(spark, folder, "user_behavior"))
+    stream = filter_page_views(read_log_stream(spark, folder, "user_behavior", max_files))
     hour_start = F.timestamp_seconds(floor_div(F.col("ts"), HOUR) * HOUR)
     slots = with_event_time(stream.select(slot_of("user_id").alias("slot"), "ts"), hour_start, delay + HOUR)
     firsts = slots.dropDuplicates(["slot", EVENT_TIME])
     per_hour = firsts.select((F.unix_seconds(EVENT_TIME) + HOUR).alias("window_end"), F.lit(1).alias("uv"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            add_counts(batch.sparkSession, output, batch, ["window_end"], "uv", batch_id)
+        add_counts(output, batch, ["window_end"], "uv", batch_id)
 
     writer = (per_hour.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
                       .foreachBatch(add))
@@ -392,25 +399,22 @@ def unique_visitor_bloom_stream(spark: SparkSession, folder: str, output: str, c
 
 
 def order_status_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
-                        once: bool = True, within: int = PAY_WITHIN, horizon: int = DAY_SECONDS) -> None:
+                        once: bool = True, max_files: int | None = None, within: int = PAY_WITHIN, horizon: int = DAY_SECONDS) -> None:
     """Every order's current payment status in the keyed table ``output``: ``order_id, status, create_ts, pay_ts``.
 
-    Keyed by (order_id, status) and partitioned by the day of the create (or
-    of the pay, for ``pay_without_create``). ``timed_out`` is stored when the
+    Keyed by (order_id, status) and read with :func:`eventlens.sinks.upsert.read_current`. ``timed_out`` is stored when the
     clock reaches the deadline; a pay within ``horizon`` s of the create turns
     it into ``paid_late``, removing the ``timed_out`` row. Each micro-batch's
     changes are applied to the days they touch, and applying a replayed batch
     again changes nothing.
     """
     prepare(spark)
-    changes = ordered_fold(_order_events(spark, folder, delay), ["order_id"], _ORDER_COLS,
+    changes = ordered_fold(_order_events(spark, folder, delay, max_files), ["order_id"], _ORDER_COLS,
                            ["ts", "_r", "seq"], order_status_step(within, horizon),
                            "order_id bigint, status string, create_ts bigint, pay_ts bigint, op string")
-    day = floor_div(F.coalesce(F.col("create_ts"), F.col("pay_ts")), DAY_SECONDS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            apply_changes(batch.sparkSession, output, batch, ["order_id", "status"], day)
+        apply_changes(output, batch, batch_id)
 
     writer = (changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
                      .foreachBatch(apply))

@@ -10,11 +10,11 @@ from eventlens.schemas import TABLES
 EVENT_TIME = "_et"
 
 
-def read_log_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files landing under ``folder`` (any depth) with table ``name``'s schema.
 
-    Files are taken oldest first, ``max_files`` per micro-batch (all new files
-    when None), so a folder filled in log order is read in log order.
+    Each micro-batch takes all new files, or the oldest ``max_files`` of them, so
+    that a folder filled in log order can be read in log order.
     """
     reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", "true")
     if max_files:
@@ -22,7 +22,7 @@ def read_log_stream(spark: SparkSession, folder: str, name: str, max_files: int
     return reader.parquet(folder)
 
 
-def read_text_stream(spark: SparkSession, folder: str, max_files: int | None = 1) -> DataFrame:
+def read_text_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream the lines of text files landing under ``folder``: one ``value`` per line.
 
     Lines end at ``\\n``; one ``\\r`` just before it is removed, and any other
@@ -32,7 +32,7 @@ def read_text_stream(spark: SparkSession, folder: str, max_files: int | None = 1
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = reader.load(folder)
-    return lines.select(F.regexp_replace("value", "\\r$", "").alias("value"))
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def with_event_time(df: DataFrame, ts: Column, delay_seconds: int) -> DataFrame:

@@ -15,7 +15,7 @@ from eventlens.operators.ingest import (BEHAVIOR_FIELDS, ORDER_FIELDS, decode_be
                                         encode_behavior, parse_access_lines, parse_delimited)
 from eventlens.plans import logs
 from eventlens.sinks.labelled import read_labelled, read_routes, write_labelled, write_routes
-from eventlens.sinks.upsert import add_counts, apply_changes, read_added, read_counts, upsert_counts
+from eventlens.sinks.upsert import add_counts, apply_changes, read_added, read_counts, read_current, upsert_counts
 
 ACCESS_LINES = [
     (1, "10.0.0.1 42 - 02/03/2026:10:00:00 +0000 GET /item/7"),
@@ -57,6 +57,12 @@ def test_delimited_policies(spark):
         failing.collect()
 
 
+def test_millisecond_times_parse(spark):
+    df = spark.createDataFrame([("9,create,,1772409600123",)], "value string")
+    good, bad = parse_delimited(df, ORDER_FIELDS, "value", "keep")
+    assert good.select(F.unix_seconds("ts")).first()[0] == 1772409600123 and bad.count() == 0
+
+
 def test_order_lines_read_empty_tx_as_null(spark):
     df = spark.createDataFrame([("9,create,,1772409600",), ("9,pay,abcdefghi,1772409700",)], "value string")
     good, _ = parse_delimited(df, ORDER_FIELDS, "value", "keep")
@@ -78,11 +84,11 @@ def test_scan_log_files_every_line(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "logs")
     os.makedirs(folder)
     with open(os.path.join(folder, "a.log"), "w", newline="") as f:
-        f.write("first\r\nsecond\n\nfourth")
+        f.write("first\r\nsecond\n\nfourth\rstill fourth\r\r\nfifth\r")
     with open(os.path.join(folder, "b.log"), "w") as f:
         f.write("other\n")
     lines = sorted(r.line for r in logs.scan_log_files(spark, folder).collect())
-    assert lines == ["", "first", "fourth", "other", "second"]
+    assert lines == ["", "fifth", "first", "fourth\rstill fourth\r", "other", "second"]
 
 
 def test_upsert_is_replay_safe(spark, scratch_dir):
@@ -90,8 +96,8 @@ def test_upsert_is_replay_safe(spark, scratch_dir):
     b1 = spark.createDataFrame([(3600, 5), (90000, 1)], "window_end long, uv long")
     b2 = spark.createDataFrame([(3600, 7), (7200, 2), (3600, 6)], "window_end long, uv long")
     for batch in [b1, b2, b1, b2]:
-        upsert_counts(spark, table, batch, ["window_end"], "uv")
-    got = sorted(tuple(r) for r in read_counts(spark, table).collect())
+        upsert_counts(table, batch, ["window_end"], "uv")
+    got = sorted(tuple(r) for r in read_counts(spark, table, ["window_end"], "uv").collect())
     assert got == [(3600, 7), (7200, 2), (90000, 1)]
 
 
@@ -102,8 +108,8 @@ def test_added_counts_apply_each_batch_once(spark, scratch_dir):
     b2 = spark.createDataFrame([(90000, 1), (7200, 1), (7200, 1)], "window_end long, uv long")
     # Batch 1 is replayed, as after a failure, and batch 0 arrives again late.
     for batch_id, batch in [(0, b0), (1, b1), (1, b1), (2, b2), (0, b0)]:
-        add_counts(spark, table, batch, ["window_end"], "uv", batch_id)
-    got = sorted(tuple(r) for r in read_added(spark, table).collect())
+        add_counts(table, batch, ["window_end"], "uv", batch_id)
+    got = sorted(tuple(r) for r in read_added(spark, table, ["window_end"], "uv").collect())
     assert got == [(3600, 3), (7200, 3), (90000, 2)]
 
 
@@ -112,13 +118,39 @@ def test_changes_apply_idempotently(spark, scratch_dir):
     schema = "order_id long, status string, create_ts long, pay_ts long, op string"
     b1 = spark.createDataFrame([(1, "timed_out", 100, None, "upsert"), (2, "paid", 90000, 90010, "upsert")], schema)
     b2 = spark.createDataFrame([(1, "paid_late", 100, 1200, "upsert"), (1, "timed_out", 100, None, "delete")], schema)
-    day = F.floor(F.coalesce(F.col("create_ts"), F.col("pay_ts")) / 86400)
-    for batch in [b1, b2, b2]:
-        apply_changes(spark, table, batch, ["order_id", "status"], day)
-    got = sorted(tuple(r) for r in read_counts(spark, table).collect())
+    for batch_id, batch in [(0, b1), (1, b2), (1, b2)]:
+        apply_changes(table, batch, batch_id)
+    got = sorted(tuple(r) for r in read_current(spark, table, ["order_id", "status"]).collect())
     assert got == [(1, "paid_late", 100, 1200), (2, "paid", 90000, 90010)]
 
 
+def test_lone_delete_and_interrupted_write(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "orders")
+    schema = "order_id long, status string, op string"
+    apply_changes(table, spark.createDataFrame([(1, "paid", "upsert"), (2, "paid", "upsert")], schema), 0)
+    # A write that dies half way leaves files without a commit; they are made up here.
+    left = os.path.join(table, "_batch=1", "_temporary", "0")
+    os.makedirs(left)
+    open(os.path.join(left, "part-00000.parquet"), "w").close()
+    assert read_current(spark, table, ["order_id"]).count() == 2
+    apply_changes(table, spark.createDataFrame([(1, "paid", "delete")], schema), 1)
+    assert [r.order_id for r in read_current(spark, table, ["order_id"]).collect()] == [2]
+
+
+def test_large_label_is_written_by_many_tasks(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "large")
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "64k")
+    try:
+        rows = spark.range(200_000).selectExpr("id", "if(id = 0, 'rare', 'usual') label")
+        write_labelled(rows, root)
+    finally:
+        spark.conf.set(advisory, before)
+    assert sum(f.endswith(".parquet") for f in os.listdir(os.path.join(root, "label=usual"))) > 1
+    assert read_labelled(spark, root).count() == 200_000
+
+
 def test_labelled_outputs_read_alone(spark, scratch_dir):
     root = os.path.join(scratch_dir, "labelled")
     df = spark.createDataFrame([("matched", 1), ("unmatched_pay", 2), ("matched", 3)], "label string, v int")

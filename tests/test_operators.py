@@ -31,20 +31,26 @@ def brute_sliding(rows, size, slide):
     return out
 
 
-@pytest.mark.parametrize("size,slide", [(10, 5), (10, 4), (7, 3), (60, 1), (5, 5)])
-@pytest.mark.parametrize("strategy", ["expand", "frame"])
-def test_sliding_count_matches_brute_force(spark, size, slide, strategy):
+@pytest.mark.parametrize("size,slide", [(10, 5), (10, 4), (7, 3), (60, 1), (5, 5), (3, 10)])
+@pytest.mark.parametrize("bucket_windows", [4096, 16])
+def test_sliding_count_matches_brute_force(spark, size, slide, bucket_windows):
     rng = random.Random(size * 100 + slide)
     keys = ["hot"] * 200 + ["a", "b", None] * 20
     rows = [(k, rng.randint(-50, 400)) for k in keys]
     rows += [("a", 0), ("a", 0), ("b", size), ("b", -1)]
     df = spark.createDataFrame(rows, "k string, ts long")
-    got = sliding_count(df, ["k"], "ts", size, slide, strategy=strategy, bucket_panes=16)
+    got = sliding_count(df, ["k"], "ts", size, slide, bucket_windows=bucket_windows)
     got_rows = Counter({(r.k, r.window_start): r.cnt for r in got.collect()})
     assert got_rows == brute_sliding(rows, size, slide)
     assert all(r.window_end - r.window_start == size for r in got.collect())
 
 
+def test_slots_of_long_text_ids(spark):
+    ids = ["1234567890123456789012345", "9234567890123456789012345"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").select(slot_of_fold("id").alias("s"))
+    assert df.distinct().count() == 2
+
+
 def test_tumbling_count_negative_times(spark):
     df = spark.createDataFrame([(None, -1), (None, 0), (None, 9), ("x", 10)], "k string, ts long")
     got = {(r.k, r.window_start): r.cnt for r in tumbling_count(df, ["k"], "ts", 10).collect()}
