@@ -139,5 +139,6 @@ def written(found: Column) -> Column:
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents of a folder: counts by kind, and where it stands."""
     found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
-    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    of_kind = lambda kind: F.filter("known", lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(written(F.col("known")), 256).alias("base_sha256"), written(F.concat("known", "learned")).alias("spans"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import random
 import re
 
@@ -55,6 +57,16 @@ def test_context_finds_other_identifiers(spark):
     assert not found[91] and not any(found[i] for i in range(30))
 
 
+def test_counts_and_digest(spark, scratch_dir):
+    texts = ["a@b.co, 1.2.3.4 and 5.6.7.8", None, "call +1 (555) 010-9999"]
+    spark.createDataFrame([document(i, t) for i, t in enumerate(texts)], SCHEMA).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    for r in personal_data.personal_spans(spark, scratch_dir).collect():
+        found = brute_spans(texts[r.doc_id])
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for k, *_ in found) for kind in personal_data.KINDS]
+        written = ",".join(":".join(map(str, s)) for s in found)
+        assert r.spans == written and r.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark, repeat=2)
     found = personal_data.find_personal_data(docs).collect()
