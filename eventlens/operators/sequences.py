@@ -59,7 +59,7 @@ def fail_bursts(attempts: DataFrame, key: str = "user_id", min_fails: int = 2, h
               | ((F.col(ts_col) - F.col(f"prev_{ts_col}")) > F.lit(horizon)))
     # A segment is identified by its first attempt.
     marked = with_prev.select(key, ts_col, tie_col, "_fail", starts.alias("_start"))
-    seg = _assign_segments(marked, key, ts_col, tie_col)
+    seg = assign_segments(marked, key, ts_col, tie_col, ["_fail"])
     events = F.sort_array(F.collect_list(F.struct(F.col(ts_col).alias("t"), F.col(tie_col).alias("s"),
                                                   F.col("_fail").alias("f"))))
     grouped = seg.groupBy(key, "_sts", "_stie").agg(events.alias("_ev"))
@@ -97,16 +97,18 @@ def fail_bursts(attempts: DataFrame, key: str = "user_id", min_fails: int = 2, h
                           F.col("_b.n").alias("fails")))
 
 
-def _assign_segments(marked: DataFrame, key: str, ts_col: str, tie_col: str,
-                     bucket_seconds: int = 3600) -> DataFrame:
-    """Tag every row with the (ts, tie) of the latest segment start at or before it.
+def assign_segments(marked: DataFrame, key: str, ts_col: str, tie_col: str, cols: list[str],
+                    bucket_seconds: int = 3600) -> DataFrame:
+    """Tag every row, with its ``cols``, with the (ts, tie) of the latest segment start at or before it.
+
+    Rows that start a segment have a true ``_start``.
 
     A running maximum of start marks runs per key and hour bucket; rows before
     the first start of their bucket take the latest start of earlier buckets,
     from a table with one row per (key, bucket). No window spans a whole key.
     """
     mark = F.when(F.col("_start"), F.struct(F.col(ts_col).alias("a"), F.col(tie_col).alias("b")))
-    base = marked.select(key, ts_col, tie_col, "_fail", mark.alias("_mark"),
+    base = marked.select(key, ts_col, tie_col, *cols, mark.alias("_mark"),
                          floor_div(F.col(ts_col), bucket_seconds).alias("_hb"))
     upto = Window.partitionBy(key, "_hb").orderBy(ts_col, tie_col).rowsBetween(Window.unboundedPreceding, 0)
     local = base.withColumn("_seg", F.max("_mark").over(upto))
@@ -119,5 +121,5 @@ def _assign_segments(marked: DataFrame, key: str, ts_col: str, tie_col: str,
     fixed = need.join(carry, cond, "left").select(*[need[c] for c in need.columns],
                                                   F.col("_carry").alias("_seg"))
     out = have.unionByName(fixed)
-    return out.select(key, ts_col, tie_col, "_fail", F.col("_seg.a").alias("_sts"),
+    return out.select(key, ts_col, tie_col, *cols, F.col("_seg.a").alias("_sts"),
                       F.col("_seg.b").alias("_stie"))

@@ -32,21 +32,23 @@ def _ceil_div(c: Column, d: int) -> Column:
 
 
 def sliding_count(df: DataFrame, keys: list[str], ts_col: str, size: int, slide: int,
-                  bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
+                  bucket_windows: int = BUCKET_WINDOWS, weight: str | None = None) -> DataFrame:
     """Rows per key in every window of ``size`` starting at multiples of ``slide``.
 
     Returns ``*keys, window_start, window_end, cnt`` (times in the unit of
-    ``ts_col``). Null keys form their own group.
+    ``ts_col``). Null keys form their own group. With ``weight``, a row counts as
+    many times as that column says, as rows that were counted before do.
     """
     if size <= 0 or slide <= 0:
         raise ValueError("size and slide must be positive")
     ts, b = F.col(ts_col), bucket_windows
     first, after = _ceil_div(ts - F.lit(size - 1), slide), floor_div(ts, slide) + 1
-    held = df.select(*keys, first.alias("_first"), after.alias("_after")).where("_first < _after")
+    times = F.lit(1) if weight is None else F.col(weight)
+    held = df.select(*keys, times.cast("long").alias("_w"), first.alias("_first"), after.alias("_after")).where("_first < _after")
     buckets = F.sequence(floor_div("_first", b), floor_div(F.col("_after") - 1, b))
-    cut = held.select(*keys, "_first", "_after", F.explode(buckets).alias("_bucket"))
-    start = F.struct(F.greatest(F.col("_first"), F.col("_bucket") * b).alias("k"), F.lit(1).alias("d"))
-    end = F.struct(F.least(F.col("_after"), (F.col("_bucket") + 1) * b).alias("k"), F.lit(-1).alias("d"))
+    cut = held.select(*keys, "_w", "_first", "_after", F.explode(buckets).alias("_bucket"))
+    start = F.struct(F.greatest(F.col("_first"), F.col("_bucket") * b).alias("k"), F.col("_w").alias("d"))
+    end = F.struct(F.least(F.col("_after"), (F.col("_bucket") + 1) * b).alias("k"), (-F.col("_w")).alias("d"))
     changes = (cut.select(*keys, "_bucket", F.explode(F.array(start, end)).alias("_c"))
                   .groupBy(*keys, "_bucket", F.col("_c.k").alias("_k")).agg(F.sum("_c.d").alias("_d")))
     in_order = Window.partitionBy(*keys, "_bucket").orderBy("_k")

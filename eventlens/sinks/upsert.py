@@ -23,6 +23,11 @@ def _write_batch(changes: DataFrame, path: str, batch_id: int) -> None:
     changes.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={int(batch_id)}"))
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """What one batch has stored."""
+    return spark.read.parquet(os.path.join(path, f"{BATCH_COL}={int(batch_id)}"))
+
+
 def upsert_counts(path: str, updates: DataFrame, keys: list[str], value: str) -> None:
     """Add running counts to the table at ``path``; a key's largest ``value`` counts."""
     updates.groupBy(*keys).agg(F.max(value).alias(value)).write.mode("append").parquet(path)
@@ -59,4 +64,4 @@ def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return latest.where(F.col("_row.op") == "upsert").select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
-__all__ = ["upsert_counts", "read_counts", "add_counts", "read_added", "apply_changes", "read_current"]
+__all__ = ["upsert_counts", "read_batch", "read_counts", "add_counts", "read_added", "apply_changes", "read_current"]

@@ -2,7 +2,8 @@
 
 Records are unkeyed UTF-8 text values. Reading starts at the latest offset by
 default; the checkpoint of a streaming query keeps the offsets, so a restart
-neither loses nor repeats a record. The Kafka connector package must be on the
+loses no record. Publishing is at least once: a micro-batch that failed half way
+is published again, so consumers should expect repeated records. The Kafka connector package must be on the
 cluster's class path.
 """
 
@@ -23,10 +24,9 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "l
 
 def publish_stream(records: DataFrame, servers: str, topic: str, checkpoint: str,
                    trigger_available_now: bool = True) -> StreamingQuery:
-    """Publish a stream of ``value`` records; the checkpoint makes a restart resume, not repeat.
+    """Publish a stream of ``value`` records; the checkpoint makes a restart resume.
 
-    Reading the source as a stream means each source file is published once per
-    checkpoint, including across stops and restarts.
+    A micro-batch that had failed is published again as a whole.
     """
     writer = (records.selectExpr("CAST(value AS STRING) AS value").writeStream.format("kafka")
                      .option("kafka.bootstrap.servers", servers)

@@ -19,16 +19,19 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import floor_div, slot_of
 from eventlens.operators.caps import MAX_CLICKS
 from eventlens.operators.events import filter_page_views, filter_static_assets, filter_uninstalls
-from eventlens.operators.ingest import parse_access_lines
+from eventlens.operators.ingest import (access_log_columns, decode_behavior_records, encode_behavior,
+                                         parse_access_lines)
 from eventlens.operators.orders import PAY_WITHIN, has_tx
 from eventlens.operators.ranking import top_n
 from eventlens.operators.visitors import HOUR
+from eventlens.operators.windows import sliding_count
 from eventlens.plans.marketing import (AD_SLIDE, AD_WINDOW, MARKETING_SLIDE_MS, MARKETING_WINDOW_MS,
                                        TOTAL_BEHAVIOR, TOTAL_CHANNEL)
 from eventlens.plans.security import ALERT_WITHIN, BURST_HORIZON, BURST_MIN_FAILS, PATTERN_WITHIN
-from eventlens.plans.trending import ITEM_SLIDE, ITEM_WINDOW
+from eventlens.plans.trending import ITEM_SLIDE, ITEM_WINDOW, URL_SLIDE, URL_WINDOW
 from eventlens.session import prepare
-from eventlens.sinks.upsert import add_counts, apply_changes
+from eventlens.sinks.upsert import add_counts, apply_changes, read_added, read_batch, read_current
+from eventlens.sources.topics import publish_stream
 from eventlens.streaming.sinks import append_table, batch_tables, run_to_end
 from eventlens.streaming.sources import (EVENT_TIME, distinct_events, millis_time, read_log_stream,
                                          read_text_stream, seconds_time, with_event_time)
@@ -173,6 +176,76 @@ def access_log_stream_ingest(spark: SparkSession, folder: str, output: str, chec
     return paths
 
 
+def hot_urls_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 1, once: bool = True,
+                    max_files: int | None = None, lateness: int = 60, n: int = 5) -> None:
+    """Top ``n`` non-static urls of every window, revised when late lines arrive; read with :func:`read_hot_urls`.
+
+    Lines up to ``delay`` plus ``lateness`` seconds behind the newest count. Every
+    micro-batch adds its requests per url and slide to the counts stored under
+    ``<output>/slides``, ranks all windows that it touches anew from them, and puts
+    these rankings in place of the earlier ones under ``<output>/ranked``. A
+    window's ranking is therefore there from its first request on. Lines that do
+    not parse go to ``<output>/rejects``.
+    """
+    prepare(spark)
+    slides, ranked = os.path.join(output, "slides"), os.path.join(output, "ranked")
+    lines = read_log_stream(spark, folder, "access_lines", max_files)
+    parses, _ = access_log_columns(F.col("line"))
+    rejects = append_table(lines.where(~parses), os.path.join(output, "rejects"), os.path.join(checkpoint, "rejects"), once)
+    parsed, _ = parse_access_lines(lines, on_error="drop", distinct=False, keep=("seq", "url", "ts"))
+    timed = with_event_time(filter_static_assets(parsed), F.col("ts"), delay + lateness)
+    slide = floor_div(F.unix_seconds(EVENT_TIME), URL_SLIDE) * URL_SLIDE
+    requests = distinct_events(timed.select("url", "seq", EVENT_TIME)).select("url", slide.alias("slide"), F.lit(1).alias("cnt"))
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        add_counts(slides, batch, ["url", "slide"], "cnt", batch_id)
+        touched = read_batch(session, slides, batch_id).select("slide").distinct()
+        first, last = touched.agg(F.min("slide"), F.max("slide")).first()
+        if first is None:
+            return
+        near = read_added(session, slides, ["url", "slide"], "cnt").where(F.col("slide").between(first - URL_WINDOW, last + URL_WINDOW))
+        counts = sliding_count(near, ["url"], "slide", URL_WINDOW, URL_SLIDE, weight="cnt")
+        ends = F.sequence(F.col("slide") + URL_SLIDE, F.col("slide") + URL_WINDOW, F.lit(URL_SLIDE).cast("long"))
+        again = counts.join(touched.select(F.explode(ends).alias("window_end")).distinct(), "window_end", "left_semi")
+        rows = F.sort_array(F.collect_list(F.struct("rank", "url", "cnt"))).alias("ranking")
+        rankings = top_n(again, ["window_end"], "url", n).groupBy("window_end").agg(rows)
+        apply_changes(ranked, rankings.withColumn("op", F.lit("upsert")), batch_id)
+
+    writer = requests.writeStream.outputMode("append").option("checkpointLocation", os.path.join(checkpoint, "ranked")).foreachBatch(rank)
+    run_to_end((writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")).start())
+    run_to_end(rejects)
+
+
+def read_hot_urls(spark: SparkSession, output: str) -> DataFrame:
+    """The latest ranking of each window that :func:`hot_urls_stream` keeps: ``window_end, rank, url, cnt``."""
+    return read_current(spark, os.path.join(output, "ranked"), ["window_end"]).select("window_end", F.inline("ranking"))
+
+
+def behavior_topic_ingest(records: DataFrame, output: str, checkpoint: str, once: bool = True) -> None:
+    """Typed behavior rows from a stream of topic records, such as :func:`eventlens.sources.topics.read_topic` gives.
+
+    Writes ``<output>/rows`` and, for records that do not parse, their raw text to
+    ``<output>/quarantine``, one folder per micro-batch; a replayed batch replaces its own.
+    """
+    def write(batch: DataFrame, sub: str) -> None:
+        batch = batch.persist()
+        good, bad = decode_behavior_records(batch)
+        good.write.mode("overwrite").parquet(os.path.join(output, "rows", os.path.basename(sub)))
+        bad.write.mode("overwrite").parquet(os.path.join(output, "quarantine", os.path.basename(sub)))
+        batch.unpersist()
+
+    run_to_end(batch_tables(records.select("value"), write, output, checkpoint, once))
+
+
+def behavior_topic_export(spark: SparkSession, folder: str, servers: str, topic: str, checkpoint: str, delay: int = 0,
+                          max_files: int | None = None) -> None:
+    """Publish the behavior log that lands in ``folder`` to a topic, one record per delivered event."""
+    prepare(spark)
+    log = with_event_time(read_log_stream(spark, folder, "user_behavior", max_files), seconds_time(), delay)
+    run_to_end(publish_stream(encode_behavior(distinct_events(log)), servers, topic, checkpoint))
+
+
 def _pays_stream(spark: SparkSession, folder: str, delay: int, max_files: int | None) -> DataFrame:
     orders = with_event_time(read_log_stream(spark, folder, "order_log", max_files), seconds_time(), delay)
     pays = orders.where((F.col("event_type") == "pay") & (F.col("tx_id") != ""))

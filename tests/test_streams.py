@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+from datetime import UTC, datetime
 
 import pandas as pd
 import pytest
@@ -134,3 +135,33 @@ def test_live_alerts_keep_rows_at_the_clock(spark, scratch_dir):
     jobs.login_fail_alert_stream(spark, landing, out, ck, delay=0)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [(1, 100, 100), (2, 101, 104)]
+
+
+def test_late_lines_revise_a_ranking(spark, scratch_dir):
+    """A line half a minute late ranks its windows anew; one two minutes late does not. The lines are made up."""
+    def line(seq, ts, url):
+        time = datetime.fromtimestamp(ts, UTC).strftime("%d/%m/%Y:%H:%M:%S")
+        return Row(seq=seq, line=f"1.1.1.1 - - {time} +0000 GET {url}")
+
+    start = 1772409600
+    files = [[line(1, start, "/a"), line(2, start + 600, "/a"), Row(seq=3, line="no request")],
+             [line(4, start + 570, "/b"), line(5, start + 575, "/b"), line(5, start + 575, "/b"), line(6, start + 480, "/c")]]
+    landing, out, ck = (os.path.join(scratch_dir, name) for name in ("landing", "out", "ck"))
+    for k, rows in enumerate(files):
+        spark.createDataFrame(rows, TABLES["access_lines"]).coalesce(1).write.parquet(os.path.join(landing, f"chunk-{k}"))
+        jobs.hot_urls_stream(spark, landing, out, ck)
+        ranked = {(r.window_end, r.rank): (r.url, r.cnt) for r in jobs.read_hot_urls(spark, out).collect()}
+        assert ranked[start + 605, 1] == (("/b", 2) if k else ("/a", 1))
+    assert ranked[start + 605, 2] == ("/a", 1) and ranked[start + 5, 1] == ("/a", 1)
+    assert "/c" not in {url for url, _ in ranked.values()}
+    assert [r.line for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == ["no request"]
+
+
+def test_topic_records_become_rows_once(spark, scratch_dir):
+    """Records arrive as files here; what a topic source adds is the transport."""
+    landing, out, ck = (os.path.join(scratch_dir, name) for name in ("records", "rows", "ck"))
+    for k, values in enumerate([["1,2,,pv,1772409600", "bad"], ["3,4,5,buy,1772409601"]]):
+        spark.createDataFrame([(v,) for v in values], "value string").write.mode("append").parquet(landing)
+        jobs.behavior_topic_ingest(spark.readStream.schema("value string").parquet(landing), out, ck)
+        assert spark.read.parquet(os.path.join(out, "rows")).count() == k + 1
+    assert [r.line for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["bad"]
