@@ -56,11 +56,6 @@ def strip_control(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
 
 
-def epoch_seconds(ts: str | Column) -> Column:
-    """A TIMESTAMP as whole epoch seconds."""
-    return F.unix_seconds(col_of(ts))
-
-
 def day_of(ts_seconds: str | Column, zone: str = "UTC") -> Column:
     """Calendar day (DATE) of epoch seconds in ``zone``, independent of the session zone."""
     ts = col_of(ts_seconds)

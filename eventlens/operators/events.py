@@ -40,8 +40,3 @@ def filter_static_assets(df: DataFrame, url_col: str = "url",
         cond = url.endswith(s)
         static = cond if static is None else (static | cond)
     return df.where(~static)
-
-
-def route_by_status(df: DataFrame, labels: list[str], status_col: str = "status") -> dict[str, DataFrame]:
-    """Split one result into one DataFrame per status value (main and side outputs)."""
-    return {label: df.where(F.col(status_col) == F.lit(label)) for label in labels}

@@ -82,13 +82,6 @@ def ingest_access_log(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(paths["requests"])
 
 
-def access_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The quarantined access lines of ``input_dir``: ``seq, line``."""
-    prepare(spark)
-    _, bad = I.parse_access_lines(read_table(spark, input_dir, "access_lines"))
-    return bad
-
-
 def filter_page_views_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The page-view rows of the behavior log, unchanged, copies included."""
     prepare(spark)

@@ -50,13 +50,16 @@ def payment_reconcile(order_log: DataFrame, receipt_log: DataFrame, within: int
     tx = F.when(F.col("pay_tx_id") != F.lit(""), F.col("pay_tx_id"))
     base = firsts.select("order_id", "create_ts", O.status_of(F.col("create_ts"), F.col("pay_ts"), within)
                          .alias("status"), "pay_ts", tx.alias("tx_id"))
+    # Orders without a transaction have no receipt; they would all meet in one task of the join.
+    unpaid = base.where("tx_id is null").withColumn("receipt_ts", F.lit(None).cast("long"))
     r = receipts(receipt_log)
-    b, rr = base.alias("b"), r.alias("r")
+    b, rr = base.where("tx_id is not null").alias("b"), r.alias("r")
     cond = ((b["tx_id"] == rr["tx_id"]) & (rr["receipt_ts"] >= b["pay_ts"] - F.lit(receipt_before))
             & (rr["receipt_ts"] <= b["pay_ts"] + F.lit(receipt_after)))
     joined = b.join(rr, cond, "left")
     return (joined.groupBy(b["order_id"], b["create_ts"], b["status"], b["pay_ts"], b["tx_id"])
-                  .agg(F.min(rr["receipt_ts"]).alias("receipt_ts")))
+                  .agg(F.min(rr["receipt_ts"]).alias("receipt_ts"))
+                  .unionByName(unpaid))
 
 
 def _orders(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -31,8 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder). If
-    neither is set, a folder under the SQL warehouse is registered, so callers
-    always have a reliable checkpoint location.
+    neither is set, a local run gets a folder under the SQL warehouse; a cluster
+    has to name one that all its executors share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         configured = warehouse.rstrip("/") + "/_eventlens_checkpoints"
     sc.setCheckpointDir(configured)

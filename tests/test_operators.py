@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from eventlens.functions.columns import slot_of, slot_of_fold
+from eventlens.operators import events, joins
 from eventlens.operators.caps import ad_blacklist, ad_click_cap
 from eventlens.operators.ranking import leaderboard_report, top_n
 from eventlens.operators.sequences import fail_bursts, fail_pairs
@@ -214,3 +215,28 @@ def test_click_cap_and_blacklist(spark):
     assert first == sorted((t, s) for (_, _, t, s) in rows if s < 100)
     warns = [tuple(r) for r in ad_blacklist(df, 100).collect()]
     assert len(warns) == 1 and warns[0][:2] == (1, 9) and warns[0][3] == day + 100 // 3
+
+
+def test_reconciliation_by_hand(spark):
+    """Payments and receipts worked out by hand: in range, both borders, out of range, and without a partner."""
+    pays = spark.createDataFrame([("a", 1, 100), ("b", 2, 100), ("c", 3, 100), ("d", 4, 100), ("e", 5, 100)],
+                                 "tx_id string, order_id long, pay_ts long")
+    receipts = spark.createDataFrame([("a", "x", 105), ("b", "x", 97), ("c", "x", 106), ("d", "y", 96), ("f", "y", 100)],
+                                     "tx_id string, pay_channel string, receipt_ts long")
+    rows = {(r.status, r.tx_id) for r in joins.tx_reconcile(pays, receipts).collect()}
+    assert rows == {("matched", "a"), ("matched", "b"), ("unmatched_pay", "c"), ("unmatched_receipt", "c"),
+                    ("unmatched_pay", "d"), ("unmatched_receipt", "d"), ("unmatched_pay", "e"), ("unmatched_receipt", "f")}
+    assert {r.tx_id for r in joins.tx_unmatched_pays(pays, receipts).collect()} == {"c", "d", "e"}
+    assert {r.tx_id for r in joins.tx_unmatched_receipts(pays, receipts).collect()} == {"c", "d", "f"}
+    assert {r.tx_id for r in joins.tx_interval_join(pays, receipts).collect()} == {"a", "b", "c", "d"}
+    windows = {(r.tx_id, r.window_end) for r in joins.tx_window_join(pays, receipts).collect()}
+    assert windows == {("b", 105), ("d", 105)}
+
+
+def test_event_filters_by_hand(spark):
+    actions = spark.createDataFrame([("pv",), ("PV",), (" pv",), ("buy",)], "behavior string")
+    assert [r.behavior for r in events.filter_page_views(actions).collect()] == ["pv"]
+    marketing = spark.createDataFrame([("UNINSTALL",), ("uninstall",), ("CLICK",)], "behavior string")
+    assert [r.behavior for r in events.filter_uninstalls(marketing).collect()] == ["uninstall", "CLICK"]
+    urls = spark.createDataFrame([("/a.css",), ("/a.js",), ("/a.js?v=1",), ("/a.JS",), ("/css",)], "url string")
+    assert [r.url for r in events.filter_static_assets(urls).collect()] == ["/a.js?v=1", "/a.JS", "/css"]
