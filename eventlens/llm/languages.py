@@ -159,4 +159,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Languages of all documents of a folder, learned from the ``lang`` of those not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = identify_languages(docs, fit_languages(docs.filter(~held_out(docs["doc_id"]))))
-    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "mixture")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
