@@ -57,10 +57,11 @@ def is_phone(value: Column) -> Column:
     return F.length(digits(value)).between(8, 15)
 
 
-def spans(text: Column, pattern: str) -> Column:
+def spans(text: Column, pattern: str, sign: str = "[0-9]") -> Column:
     """All matches of a pattern with their places in characters, the end exclusive.
 
-    The text between matches gives the places. Most texts have no match and are searched once only.
+    The text between matches gives the places. Every match holds the ``sign``, so texts without it are not
+    searched for the pattern, which takes much longer.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
@@ -74,17 +75,17 @@ def spans(text: Column, pattern: str) -> Column:
     none = F.array().cast(f"array<{SPAN}>")
     pairs = F.zip_with(matches, between, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
     found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(sign) & text.rlike(pattern), found).otherwise(none)
 
 
 def known_spans(text: Column) -> Column:
     """Spans of the known forms (kind, start, end, value), by kind and then by place."""
     of_kind = lambda kind, found: F.transform(found, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
     return F.concat(
-        of_kind("email", spans(text, EMAIL)),
+        of_kind("email", spans(text, EMAIL, "@")),
         of_kind("ip", F.filter(spans(text, IP), lambda s: is_ip(s["value"]))),
         of_kind("card", F.filter(spans(text, CARD), lambda s: is_card(s["value"]))),
-        of_kind("phone", F.filter(spans(text, PHONE), lambda s: is_phone(s["value"]))),
+        of_kind("phone", F.filter(spans(text, PHONE, r"\+"), lambda s: is_phone(s["value"]))),
     )
 
 
