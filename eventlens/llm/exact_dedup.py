@@ -103,7 +103,8 @@ def exact_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """
     named = staged(name_documents(docs, block_bytes), "document_names")
     groups = named.groupBy("identity").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
-    return named.join(groups, "identity").select(
+    # Joined as a table of its own, the groups leave Spark free to split a large one over tasks.
+    return named.join(staged(groups, "text_groups"), "identity").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256", "key"
     )
 
