@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash with banding.
 
-Every document is the set of its word pairs. Many universal hash functions each keep their minimum over
+Every document is the set of its runs of a few words. Many universal hash functions each keep their minimum over
 the set; documents that agree on all minima of one band fall into a shared bucket. Buckets that overlap
 form a neighbourhood, found as connected components. Within each neighbourhood the full sets are compared,
 and those that are similar enough are linked. The components of the links are the groups of near copies.
@@ -26,7 +26,9 @@ from eventlens.llm.words import joined, run_hashes, split_words, word_hashes
 
 #: At a similarity of 0.8 a pair shares no bucket with a probability of 5e-7.
 BANDS, BAND_ROWS = 48, 6
-SIMILARITY, SHINGLE_WORDS = 80, 2
+SIMILARITY = 80
+#: Words in a shingle. Scattered changes touch few pairs of words, so pairs also link texts that differ in many places.
+SHINGLE_WORDS, PAIR = 5, 2
 #: Shingles in one block of a neighbourhood, on average.
 BLOCK_SHINGLES = 300_000
 FOLD = str.maketrans(UPPER, LOWER)
@@ -171,5 +173,5 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of near copies among all documents of a folder's ``documents`` table."""
-    return near_groups(spark.read.parquet(f"{folder}/documents.parquet")).drop("key")
+    """Groups of near copies, compared by word pairs, among all documents of a folder's ``documents`` table."""
+    return near_groups(spark.read.parquet(f"{folder}/documents.parquet"), PAIR).drop("key")

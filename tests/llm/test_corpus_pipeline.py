@@ -7,7 +7,7 @@ import os
 import pytest
 
 import corpus_pipeline
-from corpus_samples import odd_documents
+from corpus_samples import SCHEMA, document, odd_documents
 
 
 def test_stages_follow_each_other(spark, scratch_dir):
@@ -23,3 +23,12 @@ def test_stages_follow_each_other(spark, scratch_dir):
     assert len(texts) == len(set(texts)) < odd_documents(spark).count()
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert packed.filter("length > 0").count() == packed.count() > 0
+
+
+def test_texts_with_scattered_changes_are_no_near_copies(spark, scratch_dir):
+    words = [f"w{i}" for i in range(200)]
+    scattered = [f"x{i}" if i % 20 == 10 else word for i, word in enumerate(words)]
+    texts = [words, scattered, [*words[:-1], "end"]]
+    docs = spark.createDataFrame([document(i, " ".join(text)) for i, text in enumerate(texts)], SCHEMA)
+    left = corpus_pipeline.one_of_near_copies(spark, docs, scratch_dir)
+    assert {r.doc_id for r in left.collect()} == {0, 1}

@@ -1,23 +1,24 @@
-"""Near copies against a comparison of all pairs of word-pair sets."""
+"""Near copies against a comparison of all pairs of shingle sets."""
 
 from __future__ import annotations
 
 import random
 
 import numpy as np
+import pytest
 
 from corpus_samples import SCHEMA, document, no_documents, odd_documents
 from eventlens.llm import near_dedup
 from eventlens.llm.components import connected_components
 
 
-def word_pairs(text):
+def word_runs(text, length):
     words = (text or "").translate(near_dedup.FOLD).split()
-    return {*zip(words, words[1:])} if len(words) != 1 else {(words[0],)}
+    return {tuple(words[i : i + length]) for i in range(max(len(words) - length + 1, min(len(words), 1)))}
 
 
-def brute_groups(rows) -> dict:
-    sets = {r.doc_id: word_pairs(r.text) for r in rows}
+def brute_groups(rows, length) -> dict:
+    sets = {r.doc_id: word_runs(r.text, length) for r in rows}
     group = {i: i for i in sets}
     changed = True
     while changed:
@@ -29,27 +30,28 @@ def brute_groups(rows) -> dict:
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def edited_documents(spark, groups=12, copies=12):
+def edited_documents(spark, groups=12, copies=12, words_per_edit=20):
     rng = random.Random(4)
     rows = []
     for _ in range(groups):
         words = [f"w{rng.randint(0, 400)}" for _ in range(rng.randint(20, 120))]
         for _ in range(copies):
             other = list(words)
-            for _ in range(rng.randint(0, len(words) // 20)):
+            for _ in range(rng.randint(0, len(words) // words_per_edit)):
                 other[rng.randrange(len(other))] = rng.choice(["X", "y", "Zz"])
             rows.append(document(len(rows), " ".join(other)))
     rng.shuffle(rows)
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_groups_match_all_pairs(spark, monkeypatch):
-    docs = edited_documents(spark)
-    expected = brute_groups(docs.collect())
+@pytest.mark.parametrize("length, words_per_edit", [(near_dedup.PAIR, 20), (near_dedup.SHINGLE_WORDS, 40)])
+def test_groups_match_all_pairs(spark, monkeypatch, length, words_per_edit):
+    docs = edited_documents(spark, words_per_edit=words_per_edit)
+    expected = brute_groups(docs.collect(), length)
     assert len({c for _, c in expected.values()}) < len(expected) / 3
     for block in (near_dedup.BLOCK_SHINGLES, 300):  # one block for each neighbourhood, then many
         monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
-        found = near_dedup.near_groups(docs).collect()
+        found = near_dedup.near_groups(docs, length).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
         assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
