@@ -2,8 +2,9 @@
 
 E-mail addresses, network addresses, card and phone numbers have fixed forms and are the seeds. The words
 around a seed make up lexical patterns. Patterns and the identifiers they surround form a graph, scored in
-turns: a pattern is trusted by the share of known identifiers among all that it surrounds, an identifier by
-its best pattern. Identifiers of no known form that a trusted pattern surrounds are found as well.
+turns: a pattern is trusted by its sure identifiers against those that also stand in clearly unrelated
+places, an identifier by its best pattern. Other identifiers say nothing for or against a pattern, and are
+found where a trusted one surrounds them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 
 #: Turns of scoring, known identifiers that a pattern needs, and the trust from which it counts.
 TURNS, SUPPORT, TRUST = 3, 5, 0.9
+#: A pattern around SUPPORT identifiers or more is clearly unrelated if a smaller share of them is sure.
+RELATED = 0.1
 #: Characters before and after an identifier in which its neighbouring words are sought.
 REACH = 60
 SPAN = "struct<start: int, end: int, value: string>"
@@ -101,15 +104,23 @@ def contexts(text: Column, span: Column) -> Column:
 
 def trusted_identifiers(mentions: DataFrame) -> DataFrame:
     """Values that are not known forms but stand in trusted patterns, from mentions (value, known, patterns)."""
-    edges = staged(mentions.select("value", "known", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").agg(F.max("known").alias("known")), "pattern_graph")
-    found = edges.select("value").limit(0)
+    graph = staged(mentions.select("value", "known", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").agg(F.max("known").alias("known")), "pattern_graph")
+    places = staged(mentions.filter("not known").select("value", "patterns").distinct(), "identifier_places")
+    found = graph.select("value", F.lit(1.0).alias("score")).limit(0)
     for _ in range(TURNS):
-        scored = edges.join(found.withColumn("found", F.lit(True)), "value", "left").withColumn("sure", F.col("known") | F.coalesce("found", F.lit(False)))
-        trust = F.sum(F.col("sure").cast("int")) / (F.count("*") + 0.1)
-        patterns = scored.groupBy("pattern").agg(trust.alias("trust"), F.sum(F.col("known").cast("int")).alias("seeds"))
-        trusted = staged(patterns.filter((F.col("trust") >= TRUST) & (F.col("seeds") >= SUPPORT)).select("pattern"), "trusted_patterns")
-        found = staged(edges.filter(~F.col("known")).join(trusted, "pattern").select("value").distinct(), "found_identifiers")
-    return found
+        sure = F.when(F.col("known"), 1.0).otherwise(F.coalesce("score", F.lit(0.0)))
+        scored = staged(graph.join(found, "value", "left").select("pattern", "value", "known", sure.alias("score")), "scored_graph")
+        unrelated = scored.groupBy("pattern").agg((F.count("*") >= SUPPORT) & (F.avg("score") < RELATED)).toDF("pattern", "unrelated").filter("unrelated")
+        # One related pattern is enough for a place, as the words on its other side may be any.
+        by_place = places.withColumn("pattern", F.explode("patterns")).join(unrelated, "pattern", "left").groupBy("value", "patterns")
+        wrong = by_place.agg(F.count("unrelated") == F.count("*")).toDF("value", "patterns", "wrong").filter("wrong").select("value", "wrong").distinct()
+        judged = scored.join(wrong, "value", "left").withColumn("wrong", ~F.col("known") & F.col("wrong").isNotNull())
+        right = F.sum(F.when(F.col("wrong"), 0.0).otherwise(F.col("score")))
+        counted = F.count_if(F.col("wrong") | (F.col("score") > 0))
+        patterns = judged.groupBy("pattern").agg((right / (counted + 0.1)).alias("trust"), F.count_if(F.col("known")).alias("seeds"), F.avg("score").alias("share"))
+        trusted = staged(patterns.filter((F.col("trust") >= TRUST) & (F.col("seeds") >= SUPPORT) & (F.col("share") >= RELATED)).select("pattern", "trust"), "trusted_patterns")
+        found = staged(graph.filter(~F.col("known")).join(trusted, "pattern").groupBy("value").agg(F.max("trust").alias("score")), "found_identifiers")
+    return found.select("value")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

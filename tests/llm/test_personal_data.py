@@ -57,6 +57,25 @@ def test_context_finds_other_identifiers(spark):
     assert not found[91] and not any(found[i] for i in range(30))
 
 
+def learned_values(spark, texts):
+    found = personal_data.find_personal_data(spark.createDataFrame([document(i, t) for i, t in enumerate(texts)], SCHEMA))
+    return {s.value for r in found.collect() for s in r.learned}
+
+
+def test_unseen_identifiers_do_not_speak_against_their_context(spark):
+    # Made-up contacts, a third of them of no known form and all of those before the same word.
+    unseen = {f"zq{i}-7755" for i in range(10, 25)}
+    texts = [f"my contact is user{i}@mail.example today" for i in range(30)] + [f"my contact is {value} mostly" for value in unseen]
+    assert learned_values(spark, texts) == unseen
+
+
+def test_identifiers_of_unrelated_places_speak_against_a_context(spark):
+    # Made-up part numbers, which stand in a list of parts as well.
+    parts = [f"zq{i}-7755" for i in range(10, 25)]
+    texts = [f"then we saw {value} again" for value in [*parts, *(f"user{i}@mail.example" for i in range(30))]]
+    assert not learned_values(spark, texts + [f"a spare part {value} in stock" for value in parts])
+
+
 def test_counts_and_digest(spark, scratch_dir):
     texts = ["a@b.co, 1.2.3.4 and 5.6.7.8", None, "call +1 (555) 010-9999"]
     spark.createDataFrame([document(i, t) for i, t in enumerate(texts)], SCHEMA).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
