@@ -3,8 +3,8 @@
 The lexicon holds beginnings of words that labelled toxic documents use far more often than others. Its
 trie is intersected with a Levenshtein automaton: each state is a set of places in the trie with the edits
 spent so far, so a word is looked up letter by letter, and most words end after a few. Finds add up within a
-window of words, apart for exact and misspelled terms and for terms inside quotation marks, as someone who
-quotes abuse need not be abusive. A logistic regression turns these sums into a score.
+window of words, apart for exact and misspelled terms and for terms of either kind inside quotations, as
+someone who quotes abuse need not be abusive. A mark without a partner nearby quotes nothing. A logistic regression turns these sums into a score.
 """
 
 from __future__ import annotations
@@ -26,8 +26,26 @@ SHORTEST, LONGEST, MISSPELLED = 4, 10, 5
 SURPRISE = 22.0
 #: Words over which finds add up.
 WINDOW = 50
-TOKEN = re.compile(r"[^\W_]+|[\"“”„«»]")
-OPENING, CLOSING = frozenset("\"“„«»"), frozenset("\"”“»«")
+#: Words that a quotation has at most.
+QUOTED_WORDS = 50
+WORD = re.compile(r"[^\W_]+")
+
+
+def quotation(opening: str, closing: str, marks: str) -> str:
+    """A pattern for at most QUOTED_WORDS words between two marks, with none of ``marks`` among them."""
+    gap = rf"(?:_|[^\w{marks}])"
+    return rf"{opening}{gap}*+(?:[^\W_]++{gap}++){{0,{QUOTED_WORDS - 1}}}+[^\W_]*+{closing}"
+
+
+#: A straight mark opens before a word or after a space, and closes elsewhere; so the sign for inches opens nothing.
+QUOTATION = re.compile("|".join([
+    quotation(r'"(?:(?<!\S")|(?<!\w")(?=\w))', r'"(?!\w)(?:(?!\S)|(?<=\S"))', '"'),
+    quotation("“", "”", "“”"),
+    quotation("„", "[“”]", "„“”"),
+    quotation("«", "»", "«»"),
+    quotation(r"»(?<!\S»)(?=\S)", "«", "«»"),
+    quotation(r"”(?<!\S”)(?=\S)", "”", "“”"),
+]))
 
 
 @dataclass
@@ -93,19 +111,27 @@ class TermAutomaton:
         return exact, 0.0 if exact else close
 
 
+def passages(text: str) -> Iterator[tuple[str, bool]]:
+    """The text in pieces, each with whether it is a quotation."""
+    end = 0
+    for match in QUOTATION.finditer(text):
+        yield text[end : match.start()], False
+        yield match[0], True
+        end = match.end()
+    yield text[end:], False
+
+
 def features(text: str | None, terms: TermAutomaton, known: dict[str, tuple[float, float]]) -> list[float]:
     """Largest sums within a window for exact, misspelled and quoted terms, and exact finds in the text."""
-    hits, quoted, at = [], False, 0
-    for token in TOKEN.findall((text or "").lower()):
-        if len(token) == 1 and (token in OPENING or token in CLOSING):
-            quoted = not quoted
-            continue
-        at += 1
-        found = known.get(token)
-        if found is None:
-            found = known[token] = terms.look_up(token)
-        if found[0] or found[1]:
-            hits.append((at, *((0.0, 0.0, found[0]) if quoted else (*found, 0.0))))
+    hits, at = [], 0
+    for passage, quoted in passages((text or "").lower()):
+        for word in WORD.findall(passage):
+            at += 1
+            found = known.get(word)
+            if found is None:
+                found = known[word] = terms.look_up(word)
+            if found[0] or found[1]:
+                hits.append((at, *((0.0, 0.0, max(found)) if quoted else (*found, 0.0))))
     if not hits:
         return [0.0] * 4
     table = np.array(hits)

@@ -39,6 +39,20 @@ def test_quoted_terms_count_apart():
     assert plain[0] > 0 == plain[2] and quoted[2] > 0 == quoted[0] and wrong[1] > 0 == wrong[0]
 
 
+def test_only_marks_with_a_partner_quote():
+    far = "word " * toxicity.QUOTED_WORDS
+    quoted = ['a "vilain" b', "“a vilain”, b", "„vilain“", "« a vilain »", "»vilain«", "a ”vilain” b", 'a 5" tube, "vilain"', '"one\n"two vilain."', 'a " vilain " b', '("vilain")', f'"{far[5:]}vilain"']
+    plain = ['a 5" tube, you vilain', '"one\n"two" vilain', f'"{far}vilain"', "“a vilain", '"a" vilain "b"', 'a 5" vilain 6" b', "a” vilain “b", '" vilain "b"']
+    for text in quoted + plain:
+        found = toxicity.features(text, toxicity.TermAutomaton({"villain": 3.0}), {})
+        assert (found[2] > 0) == (text in quoted) and (found[1] > 0) == (text in plain), text
+
+
+def test_quotations_are_found_in_linear_time():
+    for text in ['"' * 200_000, "“" * 200_000, '"' + " " * 200_000, '" a' * 60_000, "«„" * 100_000, '"' + "_a" * 100_000, "»a" * 100_000]:
+        assert "".join(part for part, _ in toxicity.passages(text)) == text
+
+
 def labelled(spark):
     """Made-up documents in which the word "villain" and its misspelling mark the toxic ones."""
     rng = random.Random(3)
@@ -57,6 +71,9 @@ def test_learns_terms_and_misspellings(spark):
     model = toxicity.fit_toxicity(docs, labels.filter(~toxicity.held_out(labels["doc_id"])))
     found = {r.doc_id: r.score for r in toxicity.score_documents(docs, model).collect()}
     assert all((score >= 0.5) == (i % 6 == 0) for i, score in found.items())
+    # Made-up abuse after a mark that has no partner.
+    stray = spark.createDataFrame([document(1, f'a 5" stone by the river, {text} and {text}') for text in ("villain", "vilain")], SCHEMA)
+    assert toxicity.drop_toxic(stray, model).count() == 0
     left = toxicity.drop_toxic(docs, model)
     assert left.columns == docs.columns and left.count() == 750
     odd = toxicity.score_documents(odd_documents(spark), model).collect()
