@@ -100,6 +100,7 @@ def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) ->
     Without ``ledger`` a new one is begun in the shared checkpoint folder.
     """
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"), ledger or scratch_path(spark, "secret_ledger"))
-    counts = [F.size(F.filter("secrets", lambda s, kind=rule.name: s["rule"] == kind)).cast("long").alias(f"n_{rule.name}") for rule in RULES]
+    kinds = F.transform("secrets", lambda s: s["rule"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.name))).cast("long").alias(f"n_{rule.name}") for rule in RULES]
     listed = F.concat_ws(",", F.transform("secrets", lambda s: F.concat_ws(":", s["rule"], s["start"], s["end"])))
     return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
