@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import visitors as V
 from eventlens.plans.trending import distinct_views
 from eventlens.session import prepare, scratch_path
-from eventlens.sinks.upsert import read_counts, upsert_counts
+from eventlens.sinks.keyed import KeyedTable
 from eventlens.sources.tables import read_path, read_table, table_path
 
 HOUR = 3600
@@ -101,13 +101,15 @@ def run_unique_visitor_bloom_job(spark: SparkSession, input_path: str, output_di
     views = distinct_views(read_path(spark, input_path, "user_behavior"), "user_id")
     paths = {"early": os.path.join(output_dir, "early"), "counts": os.path.join(output_dir, "counts")}
     _write(V.uv_every_n(views, size, n), paths["early"])
-    upsert_counts(paths["counts"], V.slot_visitors(views, size), ["window_end"], "uv")
+    # Copies of a view change no count of distinct slots, so they need not be removed here.
+    raw = _raw_views(read_path(spark, input_path, "user_behavior"))
+    slot_table(spark, paths["counts"]).merge(V.slot_visitors(raw, size))
     return paths
 
 
-def bloom_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed hourly slot-count table written by :func:`run_unique_visitor_bloom_job`."""
-    return read_counts(spark, path, ["window_end"], "uv")
+def slot_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The keyed table of hourly slot counts, ``window_end, uv``; of several counts of an hour the largest holds."""
+    return KeyedTable(spark, path, ["window_end"], {"uv": F.max})
 
 
 def _behavior_path(input_dir: str) -> str:
@@ -129,4 +131,4 @@ def unique_visitor_job(spark: SparkSession, input_dir: str) -> DataFrame:
 def unique_visitor_bloom_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the bitmap-slot visitor job on ``input_dir`` and read the keyed table back."""
     paths = run_unique_visitor_bloom_job(spark, _behavior_path(input_dir), scratch_path(spark, "uv-bloom"))
-    return bloom_counts(spark, paths["counts"])
+    return slot_table(spark, paths["counts"]).read()

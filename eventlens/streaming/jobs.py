@@ -22,17 +22,19 @@ from eventlens.operators.events import filter_page_views, filter_static_assets,
 from eventlens.operators.ingest import (access_log_columns, decode_behavior_records, encode_behavior,
                                          parse_access_lines)
 from eventlens.operators.orders import PAY_WITHIN, has_tx
+from eventlens.operators.ordered import blocked_running_sum, ordered_index
 from eventlens.operators.ranking import top_n
 from eventlens.operators.visitors import HOUR
-from eventlens.operators.windows import sliding_count
 from eventlens.plans.marketing import (AD_SLIDE, AD_WINDOW, MARKETING_SLIDE_MS, MARKETING_WINDOW_MS,
                                        TOTAL_BEHAVIOR, TOTAL_CHANNEL)
 from eventlens.plans.security import ALERT_WITHIN, BURST_HORIZON, BURST_MIN_FAILS, PATTERN_WITHIN
 from eventlens.plans.trending import ITEM_SLIDE, ITEM_WINDOW, URL_SLIDE, URL_WINDOW
 from eventlens.session import prepare
-from eventlens.sinks.upsert import add_counts, apply_changes, read_added, read_batch, read_current
+from eventlens.sinks.keyed import KeyedTable
 from eventlens.sources.topics import publish_stream
-from eventlens.streaming.sinks import append_table, batch_tables, run_to_end
+from eventlens.streaming.clocked import ClockedCounts
+from eventlens.streaming.keyed_state import first_clicks, fresh_slots
+from eventlens.streaming.sinks import append_table, batch_tables, each_batch, run_to_end
 from eventlens.streaming.sources import (EVENT_TIME, distinct_events, millis_time, read_log_stream,
                                          read_text_stream, seconds_time, with_event_time)
 from eventlens.streaming.folds import (click_cap_step, create_pay_step, fail_bursts_step, fail_pairs_step,
@@ -41,6 +43,8 @@ from eventlens.streaming.state import ordered_fold
 from eventlens.streaming.windows import codegen_ok, stream_sliding_count, stream_tumbling_count
 
 DAY_SECONDS = 86400
+#: Slots per piece of an hour's visitor bitmap.
+PIECE_SLOTS = 1 << 17
 
 
 def behavior_views(spark: SparkSession, folder: str, delay: int, max_files: int | None, *cols: str) -> DataFrame:
@@ -176,50 +180,46 @@ def access_log_stream_ingest(spark: SparkSession, folder: str, output: str, chec
     return paths
 
 
+def url_rankings(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, os.path.join(output, "ranked"), ["window_end"])
+
+
 def hot_urls_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 1, once: bool = True,
                     max_files: int | None = None, lateness: int = 60, n: int = 5) -> None:
-    """Top ``n`` non-static urls of every window, revised when late lines arrive; read with :func:`read_hot_urls`.
-
-    Lines up to ``delay`` plus ``lateness`` seconds behind the newest count. Every
-    micro-batch adds its requests per url and slide to the counts stored under
-    ``<output>/slides``, ranks all windows that it touches anew from them, and puts
-    these rankings in place of the earlier ones under ``<output>/ranked``. A
-    window's ranking is therefore there from its first request on. Lines that do
-    not parse go to ``<output>/rejects``.
+    """Top ``n`` non-static urls of every closed window, revised when late lines arrive; read with :func:`read_hot_urls`.
+
+    The clock is the newest request's time less ``delay``. A window is ranked when the clock passes its end, and
+    ranked anew when a late line still falls into it, until the clock is ``lateness`` seconds past its end. Requests
+    per url and slide are kept under ``<output>/slides`` until then, with the clock beside them, and rankings under
+    ``<output>/ranked``. Lines that do not parse go to ``<output>/rejects``.
     """
     prepare(spark)
-    slides, ranked = os.path.join(output, "slides"), os.path.join(output, "ranked")
+    counts = ClockedCounts(spark, os.path.join(output, "slides"), "url", URL_WINDOW, URL_SLIDE, delay, lateness)
+    ranked = url_rankings(spark, output)
     lines = read_log_stream(spark, folder, "access_lines", max_files)
     parses, _ = access_log_columns(F.col("line"))
     rejects = append_table(lines.where(~parses), os.path.join(output, "rejects"), os.path.join(checkpoint, "rejects"), once)
     parsed, _ = parse_access_lines(lines, on_error="drop", distinct=False, keep=("seq", "url", "ts"))
-    timed = with_event_time(filter_static_assets(parsed), F.col("ts"), delay + lateness)
-    slide = floor_div(F.unix_seconds(EVENT_TIME), URL_SLIDE) * URL_SLIDE
-    requests = distinct_events(timed.select("url", "seq", EVENT_TIME)).select("url", slide.alias("slide"), F.lit(1).alias("cnt"))
+    # A line of any age counts while one of its windows can still be revised.
+    timed = with_event_time(filter_static_assets(parsed), F.col("ts"), delay + lateness + URL_WINDOW)
+    requests = distinct_events(timed.select("url", "seq", EVENT_TIME)).select("url", F.unix_seconds(EVENT_TIME).alias("ts"), F.lit(1).alias("weight"))
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        add_counts(slides, batch, ["url", "slide"], "cnt", batch_id)
-        touched = read_batch(session, slides, batch_id).select("slide").distinct()
-        first, last = touched.agg(F.min("slide"), F.max("slide")).first()
-        if first is None:
-            return
-        near = read_added(session, slides, ["url", "slide"], "cnt").where(F.col("slide").between(first - URL_WINDOW, last + URL_WINDOW))
-        counts = sliding_count(near, ["url"], "slide", URL_WINDOW, URL_SLIDE, weight="cnt")
-        ends = F.sequence(F.col("slide") + URL_SLIDE, F.col("slide") + URL_WINDOW, F.lit(URL_SLIDE).cast("long"))
-        again = counts.join(touched.select(F.explode(ends).alias("window_end")).distinct(), "window_end", "left_semi")
-        rows = F.sort_array(F.collect_list(F.struct("rank", "url", "cnt"))).alias("ranking")
-        rankings = top_n(again, ["window_end"], "url", n).groupBy("window_end").agg(rows)
-        apply_changes(ranked, rankings.withColumn("op", F.lit("upsert")), batch_id)
-
-    writer = requests.writeStream.outputMode("append").option("checkpointLocation", os.path.join(checkpoint, "ranked")).foreachBatch(rank)
-    run_to_end((writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")).start())
+        batch = batch.persist()
+        windows = counts.report(batch, batch_id)
+        if windows is not None:
+            rows = F.sort_array(F.collect_list(F.struct("rank", "url", "cnt"))).alias("ranking")
+            rankings = top_n(windows, ["window_end"], "url", n).groupBy("window_end").agg(rows)
+            ranked.merge(rankings.withColumn("op", F.lit("upsert")), batch_id)
+        batch.unpersist()
+
+    run_to_end(each_batch(requests, rank, os.path.join(checkpoint, "ranked"), once))
     run_to_end(rejects)
 
 
 def read_hot_urls(spark: SparkSession, output: str) -> DataFrame:
-    """The latest ranking of each window that :func:`hot_urls_stream` keeps: ``window_end, rank, url, cnt``."""
-    return read_current(spark, os.path.join(output, "ranked"), ["window_end"]).select("window_end", F.inline("ranking"))
+    """The latest ranking of each closed window that :func:`hot_urls_stream` keeps: ``window_end, rank, url, cnt``."""
+    return url_rankings(spark, output).read().select("window_end", F.inline("ranking"))
 
 
 def behavior_topic_ingest(records: DataFrame, output: str, checkpoint: str, once: bool = True) -> None:
@@ -324,6 +324,30 @@ def ad_geo_report_stream(spark: SparkSession, folder: str, output: str, checkpoi
     run_to_end(warnings)
 
 
+def ad_province_capped_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
+                              once: bool = True, max_files: int | None = None, max_count: int = MAX_CLICKS) -> None:
+    """Clicks per province per closed window, each user's first ``max_count`` on an ad and UTC day alone: ``window_end, province, cnt``.
+
+    The cap and the window counts are one query. The cap hands on each click at once and takes it back if
+    earlier ones, arriving late, fill the day's allowance. Counts per slide are kept under ``<output>/slides``
+    until no open window needs them; closed windows are written to ``<output>/counts``, a folder per micro-batch.
+    """
+    prepare(spark)
+    stream = with_event_time(read_log_stream(spark, folder, "ad_click_log", max_files), seconds_time(), delay)
+    clicks = stream.select("user_id", "ad_id", floor_div(F.col("ts"), DAY_SECONDS).alias("day"), "province", "ts", "seq", EVENT_TIME)
+    counts = ClockedCounts(spark, os.path.join(output, "slides"), "province", AD_WINDOW, AD_SLIDE, delay)
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        windows = counts.report(batch, batch_id)
+        if windows is not None:
+            closed = windows.select("window_end", "province", "cnt")
+            closed.write.mode("overwrite").parquet(os.path.join(output, "counts", f"batch={batch_id}"))
+        batch.unpersist()
+
+    run_to_end(each_batch(first_clicks(clicks, max_count), close, checkpoint, once))
+
+
 def _attempts(spark: SparkSession, folder: str, delay: int, max_files: int | None) -> DataFrame:
     stream = with_event_time(read_log_stream(spark, folder, "login_log", max_files), seconds_time(), delay)
     return distinct_events(stream.select("user_id", "status", "ts", "seq", EVENT_TIME))
@@ -442,54 +466,64 @@ def ad_click_cap_stream(spark: SparkSession, folder: str, output: str, checkpoin
     return paths
 
 
+def slot_counts(spark: SparkSession, output: str) -> KeyedTable:
+    """The keyed table of :func:`unique_visitor_bloom_stream`: ``window_end, views, uv``."""
+    return KeyedTable(spark, os.path.join(output, "counts"), ["window_end"], {"views": F.sum, "uv": F.sum})
+
+
 def unique_visitor_bloom_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
-                                once: bool = True, max_files: int | None = None) -> None:
-    """Hourly bitmap-slot visitors kept current in the keyed table ``output``: ``window_end, uv``.
-
-    A view's event time is the start of its hour, watermarked ``delay`` plus an
-    hour behind the newest, so no view the plain clock would keep is dropped.
-    ``dropDuplicates`` on (hour, slot) passes each slot the first time its hour
-    sees it, and keeps one state row per hour and slot until the hour is past
-    the watermark. Every micro-batch adds its new slots per hour to the table
-    (:func:`eventlens.sinks.upsert.add_counts`), so each hour's row is updated
-    by every micro-batch holding its views and never counts a slot twice, even
-    when a batch is replayed.
+                                once: bool = True, max_files: int | None = None, every: int = 100) -> None:
+    """Hourly bitmap-slot visitors, kept current in a keyed table and stored after every ``every`` views of an hour.
+
+    Pieces of each hour's bitmap tell which views bring a new slot. Every micro-batch numbers its views per hour
+    in order of arrival, stores the count after each view whose number is a multiple of ``every`` under
+    ``<output>/updates`` (window_end, views, uv), and adds its totals to the table that :func:`slot_counts` reads.
+    A repeated batch adds nothing.
     """
     prepare(spark)
-    stream = filter_page_views(read_log_stream(spark, folder, "user_behavior", max_files))
-    hour_start = F.timestamp_seconds(floor_div(F.col("ts"), HOUR) * HOUR)
-    slots = with_event_time(stream.select(slot_of("user_id").alias("slot"), "ts"), hour_start, delay + HOUR)
-    firsts = slots.dropDuplicates(["slot", EVENT_TIME])
-    per_hour = firsts.select((F.unix_seconds(EVENT_TIME) + HOUR).alias("window_end"), F.lit(1).alias("uv"))
+    table = slot_counts(spark, output)
+    views = behavior_views(spark, folder, delay, max_files, "user_id")
+    window_end = (floor_div(F.unix_seconds(EVENT_TIME), HOUR) + 1) * HOUR
+    slots = views.select(window_end.alias("window_end"), slot_of("user_id").alias("slot"), "seq", EVENT_TIME)
+    marked = fresh_slots(slots.withColumn("piece", floor_div(F.col("slot"), PIECE_SLOTS)), PIECE_SLOTS)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        add_counts(output, batch, ["window_end"], "uv", batch_id)
+        last = table.version()
+        if batch_id <= last.batch:
+            return
+        placed = ordered_index(batch, ["window_end"], ["seq"], "n")
+        counted = blocked_running_sum(placed, ["window_end"], "n", "fresh", "slots")
+        zero = F.lit(0).cast("long")
+        if last.parts:
+            counted = counted.join(table.read(), "window_end", "left")
+        else:
+            counted = counted.select("*", zero.alias("views"), zero.alias("uv"))
+        number = F.col("n") + F.coalesce("views", zero)
+        updates = counted.where(number % every == 0).select("window_end", number.alias("views"), (F.col("slots") + F.coalesce("uv", zero)).alias("uv"))
+        updates.write.mode("overwrite").parquet(os.path.join(output, "updates", f"batch={batch_id}"))
+        totals = placed.groupBy("window_end").agg(F.count("*").alias("views"), F.sum("fresh").alias("uv"))
+        table.merge(totals, batch_id)
 
-    writer = (per_hour.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                      .foreachBatch(add))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    run_to_end(writer.start())
+    run_to_end(each_batch(marked, add, checkpoint, once))
+
+
+def order_statuses(spark: SparkSession, output: str) -> KeyedTable:
+    """The keyed table of :func:`order_status_stream`: ``order_id, status, create_ts, pay_ts``."""
+    return KeyedTable(spark, output, ["order_id", "status"])
 
 
 def order_status_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, delay: int = 0,
                         once: bool = True, max_files: int | None = None, within: int = PAY_WITHIN, horizon: int = DAY_SECONDS) -> None:
-    """Every order's current payment status in the keyed table ``output``: ``order_id, status, create_ts, pay_ts``.
+    """Every order's current payment status in the table that :func:`order_statuses` reads.
 
-    Keyed by (order_id, status) and read with :func:`eventlens.sinks.upsert.read_current`. ``timed_out`` is stored when the
-    clock reaches the deadline; a pay within ``horizon`` s of the create turns
-    it into ``paid_late``, removing the ``timed_out`` row. Each micro-batch's
-    changes are applied to the days they touch, and applying a replayed batch
-    again changes nothing.
+    ``timed_out`` is stored when the clock reaches the deadline; a pay within
+    ``horizon`` s of the create turns it into ``paid_late``, removing the
+    ``timed_out`` row. Applying a replayed batch again changes nothing.
     """
     prepare(spark)
     changes = ordered_fold(_order_events(spark, folder, delay, max_files), ["order_id"], _ORDER_COLS,
                            ["ts", "_r", "seq"], order_status_step(within, horizon),
                            "order_id bigint, status string, create_ts bigint, pay_ts bigint, op string")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(output, batch, batch_id)
-
-    writer = (changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                     .foreachBatch(apply))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    run_to_end(writer.start())
+    table = order_statuses(spark, output)
+    run_to_end(each_batch(changes, table.merge, checkpoint, once))

@@ -62,6 +62,12 @@ def batch_tables(df: DataFrame, write: Callable[[DataFrame, str], None], path: s
     return _start(df.sparkSession, codegen, lambda: _trigger(writer, once).start())
 
 
+def each_batch(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Call ``handle(batch_df, batch_id)`` for every micro-batch, again with the same id after a failure."""
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return _trigger(writer, once).start()
+
+
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait until an available-now query has consumed its input, raising its error if it failed."""
     query.awaitTermination(timeout_seconds)

@@ -1,4 +1,4 @@
-"""Parsing, text scans, topic records and the keyed and labelled sinks.
+"""Parsing, text scans, topic records and the labelled sinks.
 
 Log lines here are made up for the tests, including deliberately broken ones.
 """
@@ -15,7 +15,6 @@ from eventlens.operators.ingest import (BEHAVIOR_FIELDS, ORDER_FIELDS, decode_be
                                         encode_behavior, parse_access_lines, parse_delimited)
 from eventlens.plans import logs
 from eventlens.sinks.labelled import read_labelled, read_routes, write_labelled, write_routes
-from eventlens.sinks.upsert import add_counts, apply_changes, read_added, read_counts, read_current, upsert_counts
 
 ACCESS_LINES = [
     (1, "10.0.0.1 42 - 02/03/2026:10:00:00 +0000 GET /item/7"),
@@ -91,52 +90,6 @@ def test_scan_log_files_every_line(spark, scratch_dir):
     assert lines == ["", "fifth", "first", "fourth\rstill fourth\r", "other", "second"]
 
 
-def test_upsert_is_replay_safe(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "counts")
-    b1 = spark.createDataFrame([(3600, 5), (90000, 1)], "window_end long, uv long")
-    b2 = spark.createDataFrame([(3600, 7), (7200, 2), (3600, 6)], "window_end long, uv long")
-    for batch in [b1, b2, b1, b2]:
-        upsert_counts(table, batch, ["window_end"], "uv")
-    got = sorted(tuple(r) for r in read_counts(spark, table, ["window_end"], "uv").collect())
-    assert got == [(3600, 7), (7200, 2), (90000, 1)]
-
-
-def test_added_counts_apply_each_batch_once(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "added")
-    b0 = spark.createDataFrame([(3600, 1), (3600, 1), (90000, 1)], "window_end long, uv long")
-    b1 = spark.createDataFrame([(3600, 1), (7200, 1)], "window_end long, uv long")
-    b2 = spark.createDataFrame([(90000, 1), (7200, 1), (7200, 1)], "window_end long, uv long")
-    # Batch 1 is replayed, as after a failure, and batch 0 arrives again late.
-    for batch_id, batch in [(0, b0), (1, b1), (1, b1), (2, b2), (0, b0)]:
-        add_counts(table, batch, ["window_end"], "uv", batch_id)
-    got = sorted(tuple(r) for r in read_added(spark, table, ["window_end"], "uv").collect())
-    assert got == [(3600, 3), (7200, 3), (90000, 2)]
-
-
-def test_changes_apply_idempotently(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "status")
-    schema = "order_id long, status string, create_ts long, pay_ts long, op string"
-    b1 = spark.createDataFrame([(1, "timed_out", 100, None, "upsert"), (2, "paid", 90000, 90010, "upsert")], schema)
-    b2 = spark.createDataFrame([(1, "paid_late", 100, 1200, "upsert"), (1, "timed_out", 100, None, "delete")], schema)
-    for batch_id, batch in [(0, b1), (1, b2), (1, b2)]:
-        apply_changes(table, batch, batch_id)
-    got = sorted(tuple(r) for r in read_current(spark, table, ["order_id", "status"]).collect())
-    assert got == [(1, "paid_late", 100, 1200), (2, "paid", 90000, 90010)]
-
-
-def test_lone_delete_and_interrupted_write(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "orders")
-    schema = "order_id long, status string, op string"
-    apply_changes(table, spark.createDataFrame([(1, "paid", "upsert"), (2, "paid", "upsert")], schema), 0)
-    # A write that dies half way leaves files without a commit; they are made up here.
-    left = os.path.join(table, "_batch=1", "_temporary", "0")
-    os.makedirs(left)
-    open(os.path.join(left, "part-00000.parquet"), "w").close()
-    assert read_current(spark, table, ["order_id"]).count() == 2
-    apply_changes(table, spark.createDataFrame([(1, "paid", "delete")], schema), 1)
-    assert [r.order_id for r in read_current(spark, table, ["order_id"]).collect()] == [2]
-
-
 def test_large_label_is_written_by_many_tasks(spark, scratch_dir):
     root = os.path.join(scratch_dir, "large")
     advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"

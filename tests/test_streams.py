@@ -13,10 +13,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import Row
 
+from eventlens.operators.caps import ad_click_cap
+from eventlens.operators.windows import sliding_count
 from eventlens.schemas import TABLES
 from eventlens.streaming import jobs
 from eventlens.streaming.folds import (click_cap_step, create_pay_step, fail_bursts_step, fail_pairs_step,
                                       order_status_step)
+from eventlens.streaming.sinks import read_batches
 
 
 def _fold(step, key, rows: pd.DataFrame, cuts: list[int], end_clock_ms: int) -> list[tuple]:
@@ -137,26 +140,66 @@ def test_live_alerts_keep_rows_at_the_clock(spark, scratch_dir):
     assert got == [(1, 100, 100), (2, 101, 104)]
 
 
+def _land(spark, rows, name: str, folder: str) -> None:
+    """One more file of a log in its landing folder."""
+    spark.createDataFrame(rows, TABLES[name]).coalesce(1).write.mode("append").parquet(folder)
+
+
 def test_late_lines_revise_a_ranking(spark, scratch_dir):
-    """A line half a minute late ranks its windows anew; one two minutes late does not. The lines are made up."""
+    """A window is ranked once the clock has passed its end, and again for lines up to a minute after that. The lines are made up."""
     def line(seq, ts, url):
         time = datetime.fromtimestamp(ts, UTC).strftime("%d/%m/%Y:%H:%M:%S")
         return Row(seq=seq, line=f"1.1.1.1 - - {time} +0000 GET {url}")
 
     start = 1772409600
-    files = [[line(1, start, "/a"), line(2, start + 600, "/a"), Row(seq=3, line="no request")],
-             [line(4, start + 570, "/b"), line(5, start + 575, "/b"), line(5, start + 575, "/b"), line(6, start + 480, "/c")]]
+    files = [[line(1, start, "/a"), line(2, start + 601, "/a"), Row(seq=3, line="no request")],
+             [line(4, start + 571, "/b"), line(5, start + 575, "/b"), line(5, start + 575, "/b"), line(6, start + 661, "/a")],
+             [line(7, start + 3, "/c"), line(8, start + 595, "/c"), line(9, start + 598, "/c"), line(10, start + 599, "/c")]]
     landing, out, ck = (os.path.join(scratch_dir, name) for name in ("landing", "out", "ck"))
-    for k, rows in enumerate(files):
-        spark.createDataFrame(rows, TABLES["access_lines"]).coalesce(1).write.parquet(os.path.join(landing, f"chunk-{k}"))
+    ranked = []
+    for rows in files:
+        _land(spark, rows, "access_lines", landing)
         jobs.hot_urls_stream(spark, landing, out, ck)
-        ranked = {(r.window_end, r.rank): (r.url, r.cnt) for r in jobs.read_hot_urls(spark, out).collect()}
-        assert ranked[start + 605, 1] == (("/b", 2) if k else ("/a", 1))
-    assert ranked[start + 605, 2] == ("/a", 1) and ranked[start + 5, 1] == ("/a", 1)
-    assert "/c" not in {url for url, _ in ranked.values()}
+        ranked.append({(r.window_end - start, r.rank): (r.url, r.cnt) for r in jobs.read_hot_urls(spark, out).collect()})
+    # The clock is at 600, then 660.
+    assert ranked[0] == {(end, 1): ("/a", 1) for end in range(5, 605, 5)}
+    assert [ranked[1][600, rank] for rank in (1, 2)] == [("/b", 2), ("/a", 1)]
+    assert ranked[1][605, 1] == ("/b", 2) and ranked[1][660, 1] == ("/b", 2) and ranked[1][660, 2] == ("/a", 1)
+    assert max(end for end, _ in ranked[1]) == 660
+    # Windows that ended at 600 or later can still change, earlier ones cannot.
+    assert ranked[2][600, 1] == ("/c", 4) and ranked[2][605, 1] == ("/c", 3)
+    assert {k: v for k, v in ranked[2].items() if k[0] < 600} == {k: v for k, v in ranked[1].items() if k[0] < 600}
     assert [r.line for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == ["no request"]
 
 
+def test_clicks_within_the_cap_are_counted_live(spark, scratch_dir):
+    """Late clicks push later ones out of a day's allowance; the live counts equal those of the whole log. Clicks are made up."""
+    rng = random.Random(4)
+    clicks = [Row(user_id=rng.choice([1, 1, 2]), ad_id=7, province=rng.choice(["north", "south", None]), city=None, ts=86400 * 9 + 20 * k - rng.randrange(300), seq=k)
+              for k in range(60)]
+    end = [Row(user_id=9, ad_id=9, province="later", city=None, ts=86400 * 12, seq=99)]
+    landing, out, ck = (os.path.join(scratch_dir, name) for name in ("landing", "out", "ck"))
+    for rows in (clicks[:20], clicks[15:45], clicks[45:], end):
+        _land(spark, rows, "ad_click_log", landing)
+        jobs.ad_province_capped_stream(spark, landing, out, ck, delay=400, max_count=5)
+    got = sorted((tuple(r) for r in read_batches(spark, os.path.join(out, "counts")).collect()), key=str)
+    log = spark.createDataFrame(clicks, TABLES["ad_click_log"])
+    want = sliding_count(ad_click_cap(log, 5), ["province"], "ts", 3600, 10).select("window_end", "province", "cnt")
+    assert got == sorted((tuple(r) for r in want.collect()), key=str)
+
+
+def test_visitor_counts_are_stored_every_hundred_views(spark, scratch_dir):
+    """Also when one micro-batch brings hundreds of views, and across batches. Views are made up."""
+    views = [Row(user_id=k % 150, item_id=1, category_id=None, behavior="pv", ts=3600 * 5 + k, seq=k) for k in range(570)]
+    landing, out, ck = (os.path.join(scratch_dir, name) for name in ("landing", "out", "ck"))
+    for rows in (views[:250], views[240:320], views[320:]):
+        _land(spark, rows, "user_behavior", landing)
+        jobs.unique_visitor_bloom_stream(spark, landing, out, ck, delay=3600)
+    seen = sorted((r.views, r.uv) for r in read_batches(spark, os.path.join(out, "updates")).collect())
+    assert seen == [(100, 100), (200, 150), (300, 150), (400, 150), (500, 150)]
+    assert [tuple(r) for r in jobs.slot_counts(spark, out).read().collect()] == [(3600 * 6, 570, 150)]
+
+
 def test_topic_records_become_rows_once(spark, scratch_dir):
     """Records arrive as files here; what a topic source adds is the transport."""
     landing, out, ck = (os.path.join(scratch_dir, name) for name in ("records", "rows", "ck"))
