@@ -3,51 +3,93 @@
 Per-key sequence logic (the previous attempt of an account, the n-th view of an
 hour) is usually written as a window over the whole key. When one account or
 hour holds a third of the rows, that puts a third of the data in one task. These
-helpers split every key by time or by range first and repair the boundaries
-with small tables, so no task holds more than a bounded slice of any key.
+helpers cut the ordered rows into slices of even size first and repair the
+boundaries with small tables, so no task holds more than a slice of any key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div
 from eventlens.session import checkpoint_root
 
 
+SLICE, OWN = "_slice", "_own"
+
+
+def in_slices(df: DataFrame, order_cols: list[str], context: int = 0) -> DataFrame:
+    """Cut the rows, in the order of ``order_cols``, into slices of even size, however few keys hold them.
+
+    Adds ``_slice``, ascending in that order, and ``_own``, true. With ``context``, each slice also gets the last
+    ``context`` rows before it, with a false ``_own``, so that a window within a slice sees what lies before each
+    of its rows. The slices are checkpointed to the shared folder, as all passes have to see the same ones.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    placed = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+                .withColumn(SLICE, F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    own = placed.drop("_at").withColumn(OWN, F.lit(True))
+    if not context:
+        return own
+    # One row per slice, and a few rows of each, whatever the input's size.
+    ends = placed.groupBy(SLICE).agg(F.max("_at").alias("_end"))
+    tails = placed.join(F.broadcast(ends), SLICE).where(F.col("_at") > F.col("_end") - context).drop("_end")
+    tails = tails.withColumn("_k", F.row_number().over(Window.orderBy("_at")))
+    upto = tails.groupBy(SLICE).agg(F.max("_k").alias("_last"))
+    before = upto.select(SLICE, F.lag("_last").over(Window.orderBy(SLICE)).alias("_last")).where("_last is not null")
+    wanted = before.select(SLICE, F.explode(F.sequence(F.greatest(F.lit(1), F.col("_last") - context + 1), F.col("_last"))).alias("_k"))
+    earlier = tails.drop(SLICE, "_at").join(F.broadcast(wanted), "_k").withColumn(OWN, F.lit(False))
+    return own.unionByName(earlier.select(*own.columns))
+
+
 def previous_row(df: DataFrame, keys: list[str], ts_col: str, tie_col: str,
-                 value_cols: list[str], bucket_seconds: int = 60,
-                 prefix: str = "prev_") -> DataFrame:
+                 value_cols: list[str], prefix: str = "prev_") -> DataFrame:
     """Add the values of the preceding row of the same key in (ts, tie) order.
 
     Adds ``prev_<ts_col>`` and ``prev_<c>`` for each value column; null for the
-    first row of a key. Rows are windowed per key and time bucket; the first row
-    of a bucket takes its predecessor from the last row of the key's latest
-    earlier bucket, found in a table with one row per (key, bucket).
+    first row of a key. Also adds the row's ``_slice``, for :func:`latest_mark`.
     """
     cols = [ts_col, tie_col, *[c for c in value_cols if c not in (ts_col, tie_col)]]
-    b = floor_div(F.col(ts_col), bucket_seconds).alias("_b")
-    base = df.select("*", b)
-    order = Window.partitionBy(*keys, "_b").orderBy(ts_col, tie_col)
-    with_lag = base
-    for c in cols:
-        with_lag = with_lag.withColumn(f"{prefix}{c}", F.lag(c).over(order))
-    # Last row of every (key, bucket), and for each bucket the last row of the
-    # key's previous non-empty bucket. One row per key and bucket.
-    last = (base.groupBy(*keys, "_b")
-                .agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_last")))
-    by_bucket = Window.partitionBy(*keys).orderBy("_b")
-    carry = (last.withColumn("_carry", F.lag("_last").over(by_bucket))
-                 .select(*keys, "_b", "_carry"))
-    firsts = with_lag.where(F.col(f"{prefix}{tie_col}").isNull())
-    rest = with_lag.where(F.col(f"{prefix}{tie_col}").isNotNull())
-    # Null-safe key equality: a null key is its own group.
-    cond = [firsts[k].eqNullSafe(carry[k]) for k in keys] + [firsts["_b"] == carry["_b"]]
-    fixed = firsts.join(carry, cond, "left")
-    fixed = fixed.select(*[firsts[c] for c in firsts.columns if not c.startswith(prefix)],
-                         *[F.col("_carry")[c].alias(f"{prefix}{c}") for c in cols])
-    return rest.unionByName(fixed).drop("_b")
+    order = Window.partitionBy(*keys, SLICE).orderBy(ts_col, tie_col)
+    rows = in_slices(df, [*keys, ts_col, tie_col], context=1)
+    return rows.select("*", *[F.lag(c).over(order).alias(f"{prefix}{c}") for c in cols]).where(OWN).drop(OWN)
+
+
+def latest_mark(rows: DataFrame, key: str, order_cols: list[str], mark: Column, name: str) -> DataFrame:
+    """Add the latest value of ``mark`` that is not null, at or before each row of its key.
+
+    Marks must ascend in the order of ``order_cols``, which is that of the rows' slices. Only keys that
+    continue from one slice to the next need a value from before, so at most one row per slice is broadcast.
+    """
+    marked = rows.withColumn("_mark", mark)
+    upto = Window.partitionBy(key, SLICE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("_key").orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (marked.groupBy(F.col(key).alias("_key"), F.col(SLICE).alias("_in")).agg(F.max("_mark").alias("_m"))
+                     .select("_key", "_in", F.max("_m").over(earlier).alias("_carried"))
+                     .where("_carried is not null"))
+    local = marked.withColumn("_local", F.max("_mark").over(upto))
+    both = local.join(F.broadcast(carried), F.col(key).eqNullSafe(F.col("_key")) & (F.col(SLICE) == F.col("_in")), "left")
+    return both.select(*rows.columns, F.coalesce("_local", "_carried").alias(name))
+
+
+def latest_before(rows: DataFrame, others: DataFrame, key: str, value: str, name: str,
+                  ts_col: str = "ts", tie_col: str = "seq") -> DataFrame:
+    """``rows`` with ``name``, the ``value`` of the latest of ``others`` of the same key at or before each row.
+
+    Of others at one time, the one with the largest ``tie_col`` is the latest; rows without any before them get
+    null. Both tables are read once, in one order, so a key with very many rows is no task of its own.
+    """
+    kind = others.schema[value].dataType
+    facts = others.select(key, ts_col, F.lit(0).alias("_row"), tie_col, F.col(value).alias("_value"))
+    asked = rows.select(key, ts_col, F.lit(1).alias("_row"), tie_col, F.lit(None).cast(kind).alias("_value"), *[c for c in rows.columns if c not in (key, ts_col, tie_col)])
+    order = [ts_col, "_row", tie_col]
+    both = in_slices(facts.unionByName(asked, allowMissingColumns=True), [key, *order])
+    fact = F.when(F.col("_row") == 0, F.struct(ts_col, tie_col, "_value"))
+    return latest_mark(both, key, order, fact, "_fact").where("_row = 1").select(*rows.columns, F.col("_fact._value").alias(name))
 
 
 def ordered_index(df: DataFrame, group_cols: list[str], order_cols: list[str],

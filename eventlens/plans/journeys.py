@@ -1,13 +1,14 @@
-"""What users do one after another: from view to purchase, sessions, installs that do not last."""
+"""What users do one after another: from ad or view to purchase, sessions, returns, installs that do not last."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import floor_div
-from eventlens.operators.events import dedupe
-from eventlens.operators.ordered import previous_row
+from eventlens.functions.columns import day_of, floor_div
+from eventlens.operators.baskets import taken_together
+from eventlens.operators.events import dedupe, filter_page_views
+from eventlens.operators.ordered import latest_before, previous_row
 from eventlens.operators.sequences import assign_segments
 from eventlens.operators.visitors import HOUR
 from eventlens.session import prepare
@@ -48,15 +49,16 @@ def user_sessions(behavior: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each user's actions grouped where less than ``gap`` seconds lie between them.
 
     Returns ``user_id, session_start, session_end, actions, items, views, buys``.
-    Users are split by time, so one very active user is no task of its own.
+    Very active users are spread over many tasks.
     """
     events = dedupe(behavior.select("user_id", "item_id", "behavior", "ts", "seq"))
-    linked = previous_row(events, ["user_id"], "ts", "seq", [], bucket_seconds=HOUR)
+    linked = previous_row(events, ["user_id"], "ts", "seq", [])
     starts = F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") >= gap)
-    rows = assign_segments(linked.withColumn("_start", starts), "user_id", "ts", "seq", ["item_id", "behavior"])
-    return rows.groupBy("user_id", F.col("_sts").alias("session_start"), "_stie").agg(
+    rows = assign_segments(linked, "user_id", "ts", "seq", starts)
+    return rows.groupBy("user_id", "_start").agg(
         F.max("ts").alias("session_end"), F.count("*").alias("actions"), F.count_distinct("item_id").alias("items"),
-        F.count_if(F.col("behavior") == "pv").alias("views"), F.count_if(F.col("behavior") == "buy").alias("buys")).drop("_stie")
+        F.count_if(F.col("behavior") == "pv").alias("views"), F.count_if(F.col("behavior") == "buy").alias("buys")).select(
+        "user_id", F.col("_start.ts").alias("session_start"), "session_end", "actions", "items", "views", "buys")
 
 
 def channel_daily_installs(marketing: DataFrame) -> DataFrame:
@@ -73,6 +75,48 @@ def channel_daily_installs(marketing: DataFrame) -> DataFrame:
     return counts.withColumn("uninstall_share", F.col("uninstalled") / F.col("installs"))
 
 
+def ad_purchases(clicks: DataFrame, behavior: DataFrame) -> DataFrame:
+    """Clicks per ad, and the purchases whose buyer clicked it last before: ``ad_id, clicks, purchases, buyers``."""
+    clicks = dedupe(clicks.select("user_id", "ad_id", "ts", "seq"))
+    bought = dedupe(behavior.where("behavior = 'buy'").select("user_id", "ts", "seq"))
+    credited = latest_before(bought, clicks, "user_id", "ad_id", "ad_id").where("ad_id is not null")
+    earned = credited.groupBy("ad_id").agg(F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers"))
+    return clicks.groupBy("ad_id").agg(F.count("*").alias("clicks")).join(earned, "ad_id", "left").fillna(0, ["purchases", "buyers"])
+
+
+def also_bought(behavior: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` items that most buyers of each item bought too: ``item_id, rank, other_item_id, buyers``."""
+    return taken_together(behavior.where("behavior = 'buy'"), "user_id", "item_id", n).toDF("item_id", "rank", "other_item_id", "buyers")
+
+
+def visitor_retention(behavior: DataFrame) -> DataFrame:
+    """How many visitors of each day's first-timers come back on later days: ``cohort_day, days_after, users, share``."""
+    days = filter_page_views(behavior).select("user_id", day_of("ts").alias("day")).distinct()
+    joined = days.groupBy("user_id").agg(F.min("day").alias("cohort_day"))
+    after = F.date_diff("day", "cohort_day").alias("days_after")
+    back = days.join(joined, "user_id").groupBy("cohort_day", after).agg(F.count("*").alias("users"))
+    sizes = joined.groupBy("cohort_day").agg(F.count("*").alias("size"))
+    return back.join(sizes, "cohort_day").select("cohort_day", "days_after", "users", (F.col("users") / F.col("size")).alias("share"))
+
+
+def ad_purchases_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Clicks and credited purchases of every ad."""
+    prepare(spark)
+    return ad_purchases(read_table(spark, input_dir, "ad_click_log"), read_table(spark, input_dir, "user_behavior"))
+
+
+def also_bought_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What buyers of each item bought besides."""
+    prepare(spark)
+    return also_bought(read_table(spark, input_dir, "user_behavior"))
+
+
+def visitor_retention_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Returning visitors per day of their first page view."""
+    prepare(spark)
+    return visitor_retention(read_table(spark, input_dir, "user_behavior"))
+
+
 def behavior_funnel_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Viewers, and those who went on to cart and to buy, per hour of the behavior log."""
     prepare(spark)

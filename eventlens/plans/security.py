@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.events import dedupe
-from eventlens.operators.sequences import fail_bursts, fail_pairs
+from eventlens.operators.sequences import FAIL, fail_bursts, fail_pairs, match_stages, successes_after_fails
 from eventlens.session import prepare, scratch_path
 from eventlens.sources.tables import read_path, read_table, table_path
 
@@ -38,6 +38,20 @@ def login_fail_pattern(logins: DataFrame, within: int = PATTERN_WITHIN) -> DataF
     return fail_pairs(attempts(logins), "user_id", within)
 
 
+def login_fail_sequence(logins: DataFrame, stages: list[Column] | None = None, within: int = PATTERN_WITHIN) -> DataFrame:
+    """Adjacent attempts of one account that meet ``stages`` in turn within ``within`` s: ``user_id, first_ts, last_ts``.
+
+    A stage is a condition on an attempt's ``status``, ``ts`` and ``seq``; the default is three fails.
+    """
+    return match_stages(attempts(logins), "user_id", stages or [F.col("status") == FAIL] * 3, within)
+
+
+def account_takeovers(logins: DataFrame, min_fails: int = BURST_MIN_FAILS, within: int = ALERT_WITHIN) -> DataFrame:
+    """Logins that succeed right after a rapid run of fails: ``user_id, first_fail_ts, success_ts, fails, ip``."""
+    tries = dedupe(logins.select("user_id", "ip", "ts", "seq", "status"))
+    return successes_after_fails(tries, "user_id", within, min_fails, ["ip"])
+
+
 def login_fail_by_ip(logins: DataFrame, within: int = ALERT_WITHIN) -> DataFrame:
     """``ip, first_fail_ts, last_fail_ts`` for each fail from an address quickly after a fail from it."""
     return fail_pairs(attempts(logins.where(F.col("ip").isNotNull()), "ip"), "ip", within)
@@ -70,6 +84,16 @@ def login_fail_bursts_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return login_fail_bursts(_logins(spark, input_dir))
 
 
+def account_takeover_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Warnings of accounts that may have been taken over by guessing."""
+    return account_takeovers(_logins(spark, input_dir))
+
+
+def login_fail_sequence_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Three adjacent fails of one account within less than two seconds."""
+    return login_fail_sequence(_logins(spark, input_dir))
+
+
 def run_login_fail_job(spark: SparkSession, input_path: str, output_dir: str, kind: str = "alert",
                        within: int | None = None) -> dict[str, str]:
     """Write login warnings of a login table to ``<output_dir>/warnings``.

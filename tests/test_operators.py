@@ -11,12 +11,14 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.functions.columns import slot_of, slot_of_fold
 from eventlens.operators import events, joins
 from eventlens.operators.caps import ad_blacklist, ad_click_cap
 from eventlens.operators.ranking import leaderboard_report, top_n
-from eventlens.operators.sequences import fail_bursts, fail_pairs
+from eventlens.operators.ordered import in_slices
+from eventlens.operators.sequences import fail_bursts, fail_pairs, match_stages
 from eventlens.operators.visitors import approx_visitors, unique_visitors, uv_every_n, uv_running
 from eventlens.operators.windows import sliding_count, tumbling_count
 
@@ -136,6 +138,46 @@ def test_fail_pairs_matches_brute_force(spark, within):
     assert got == brute_fail_pairs(rows, within)
 
 
+def brute_stages(rows, stages, within):
+    by_key = defaultdict(list)
+    for key, ts, seq, status in rows:
+        by_key[key].append((ts, seq, status))
+    out = Counter()
+    for key, events in by_key.items():
+        events.sort()
+        for at in range(len(events) - len(stages) + 1):
+            run = events[at:at + len(stages)]
+            if all(status == wanted for (_, _, status), wanted in zip(run, stages)) and run[-1][0] - run[0][0] < within:
+                out[(key, run[0][0], run[-1][0])] += 1
+    return out
+
+
+@pytest.mark.parametrize("stages", [["fail"], ["fail", "success"], ["fail"] * 3, ["fail", "fail", "success", "fail"]])
+@pytest.mark.parametrize("slices", ["3", "64"])
+def test_stages_match_brute_force(spark, stages, slices):
+    """With 64 slices, most hold fewer rows than a pattern has stages."""
+    rows = _attempts(len(stages))[:200 if slices == "3" else 90]
+    df = spark.createDataFrame(rows, "user_id long, ts long, seq long, status string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", slices)
+    try:
+        found = match_stages(df, "user_id", [F.col("status") == s for s in stages], 6).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert Counter(map(tuple, found)) == brute_stages(rows, stages, 6)
+
+
+def test_flood_of_fails_on_one_account(spark):
+    """Half a million fails in a minute: every task gets its share, and bursts are still exact."""
+    flood = spark.range(500_000).selectExpr("7L user_id", "id div 8334 ts", "id seq", "if(id = 300000, 'success', 'fail') status")
+    sizes = [r["count"] for r in in_slices(flood, ["user_id", "ts", "seq"], context=1).groupBy("_slice").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 500_000 / 3
+    bursts = sorted((r.first_fail_ts, r.last_fail_ts, r.fails) for r in fail_bursts(flood).collect())
+    # The success at second 35 cancels the burst begun at 33; the next one opens with the fails after it.
+    assert bursts[10] == (30, 32, 3 * 8334) and bursts[11] == (35, 37, 36 * 8334 - 300_001 + 2 * 8334)
+    assert fail_pairs(flood, "user_id", 2).count() == 500_000 - 3
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_fail_bursts_matches_brute_force(spark, seed):
     rows = _attempts(seed)
