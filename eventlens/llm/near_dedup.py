@@ -29,8 +29,9 @@ BANDS, BAND_ROWS = 48, 6
 SIMILARITY = 80
 #: Words in a shingle. Scattered changes touch few pairs of words, so pairs also link texts that differ in many places.
 SHINGLE_WORDS, PAIR = 5, 2
-#: Shingles in one block of a neighbourhood, on average.
-BLOCK_SHINGLES = 300_000
+#: Shingles and documents in one block of a neighbourhood at most, on average. Comparing blocks takes memory for
+#: their shingles and for the square of their documents.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 300_000, 1000
 FOLD = str.maketrans(UPPER, LOWER)
 
 
@@ -122,11 +123,16 @@ def spanning_links(near: np.ndarray) -> Iterator[tuple[int, int]]:
                     yield at, found
 
 
+def neighbourhood_blocks(members: DataFrame) -> DataFrame:
+    """How many blocks each neighbourhood (component) is cut into."""
+    blocks = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS))
+    return members.groupBy("component").agg(blocks.cast("int").alias("blocks"))
+
+
 def confirmed_links(docs: DataFrame, sets: DataFrame, neighbourhoods: DataFrame, length: int, percent: int) -> DataFrame:
     """Compare the full sets of each neighbourhood and return links that join its similar ones."""
     members = staged(sets.select("node", "key", "n_shingles").join(neighbourhoods, "node"), "neighbours")
-    blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
-    sizes = staged(members.groupBy("component").agg(blocks.alias("blocks")), "neighbourhoods")
+    sizes = staged(neighbourhood_blocks(members), "neighbourhoods")
     placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     texts = docs.select(document_key(docs["doc_id"], docs["text"]).alias("key"), "text")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")

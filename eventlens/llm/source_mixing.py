@@ -144,11 +144,16 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document with all its columns, as often as it is taken."""
-    key, times, copy = (fresh_name(docs, wish) for wish in ("document_key", "copies", "copy"))
-    taken = mix_sources(docs).filter("copies > 0").groupBy(F.col("key").alias(key)).agg(F.max("copies").alias(times))
-    keyed = docs.withColumn(key, document_key(docs["doc_id"], docs["text"])).join(taken, key)
-    return keyed.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
+    """The mix itself: each document with all its columns, as often as it is taken.
+
+    Of rows that repeat id, text and source, one stands for all and is taken as often as they are together.
+    """
+    key, source, times, copy = (fresh_name(docs, wish) for wish in ("document_key", "of_source", "copies", "copy"))
+    taken = mix_sources(docs).filter("copies > 0").groupBy(F.col("key").alias(key), F.col("source").alias(source)).agg(F.sum("copies").cast("int").alias(times))
+    keyed = docs.withColumn(key, document_key(docs["doc_id"], docs["text"])).withColumn(source, docs["source"])
+    both = keyed.alias("d").join(taken.alias("t"), (F.col(f"d.{key}") == F.col(f"t.{key}")) & F.col(f"d.{source}").eqNullSafe(F.col(f"t.{source}")))
+    once = both.select("d.*", times).dropDuplicates([key, source])
+    return once.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,17 @@ def test_groups_match_all_pairs(spark, monkeypatch, length, words_per_edit):
         assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_many_short_similar_texts(spark):
+    """Each shares most words with all others; blocks stay small though all shingles would fit into one."""
+    start = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([document(i, f"{start} {i}") for i in range(2500)], SCHEMA)
+    found = near_dedup.near_groups(docs).collect()
+    assert {r.component_id for r in found} == {0}
+    sets = docs.selectExpr("doc_id node", "'k' key", "57L n_shingles")
+    blocks = near_dedup.neighbourhood_blocks(sets.selectExpr("*", "0L component"))
+    assert blocks.first()["blocks"] == 3
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, repeat=2)
     found = near_dedup.near_groups(docs).collect()

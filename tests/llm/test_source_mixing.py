@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from corpus_samples import SCHEMA, document, no_documents, odd_documents
 from eventlens.llm.source_mixing import WEIGHTS, mix_sources, mixed_documents
+from eventlens.llm.staging import document_key
 
 
 def filled_targets(sizes: dict, share=1.5, most=2.0) -> dict:
@@ -64,11 +65,16 @@ def test_each_document_gets_its_expected_share(spark):
         assert 0.3 < r[1] < 0.5
 
 
-def test_mixed_documents_repeat_rows(spark):
-    docs = odd_documents(spark)
+@pytest.mark.parametrize("repeat", [1, 3])
+def test_mix_delivers_what_it_plans(spark, repeat):
+    docs = odd_documents(spark, repeat)
     mix = mixed_documents(docs)
     assert mix.columns == docs.columns
-    assert mix.count() == mix_sources(docs).agg({"copies": "sum"}).first()[0]
+    planned, delivered = Counter(), Counter((r.doc_id, r.text, r.source) for r in mix.collect())
+    texts = {(r.doc_id, r.key): r.text for r in docs.select("doc_id", "text", document_key(docs["doc_id"], docs["text"]).alias("key")).collect()}
+    for r in mix_sources(docs).collect():
+        planned[r.doc_id, texts[r.doc_id, r.key], r.source] += r.copies
+    assert delivered == +planned
 
 
 def test_empty_table(spark):
