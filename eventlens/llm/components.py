@@ -15,7 +15,8 @@ from eventlens.llm.staging import staged
 def large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbours and itself."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    # Joined as a table of its own, it leaves Spark free to split a node with very many links over tasks.
+    least = staged(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "least_neighbours")
     return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 

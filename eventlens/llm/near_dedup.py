@@ -1,12 +1,14 @@
 """Near-duplicate documents by MinHash with banding.
 
 Every document is the set of its runs of a few words. Many universal hash functions each keep their minimum over
-the set; documents that agree on all minima of one band fall into a shared bucket. Buckets that overlap
-form a neighbourhood, found as connected components. Within each neighbourhood the full sets are compared,
-and those that are similar enough are linked. The components of the links are the groups of near copies.
-
-A large neighbourhood is cut into blocks that are compared two by two, so a task never holds more than two
-blocks. Documents with the same set are compared once.
+the set; documents that agree on all minima of one band fall into a shared bucket. One bit of every minimum
+makes up a document's signature. Documents of a bucket whose signatures agree well enough are candidates, and
+candidates that hang together form a neighbourhood. Full sets are compared within neighbourhoods, and those
+that are similar enough are linked. The components of the links are the groups of near copies.
+
+Large neighbourhoods are cut into blocks. Each is first compared within itself and with the neighbourhood's
+first document, which settles groups of similar texts in one reading. Only documents that this leaves apart
+from the first one are compared with all blocks. Documents with the same set are compared once.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ SHINGLE_WORDS, PAIR = 5, 2
 #: Shingles and documents in one block of a neighbourhood at most, on average. Comparing blocks takes memory for
 #: their shingles and for the square of their documents.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 300_000, 1000
+#: Documents of a bucket whose signatures are compared with each other. In larger buckets all are candidates.
+BUCKET = 1000
+#: Standard deviations by which signatures may differ more than those of just similar sets do on average.
+DOUBT = 5.5
 FOLD = str.maketrans(UPPER, LOWER)
 
 
@@ -50,8 +56,8 @@ class MinHash:
         self.factor = rng.integers(0, 1 << 31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         self.offset = rng.integers(0, 1 << 32, bands * rows, dtype=np.uint32)
 
-    def keys(self, items: np.ndarray) -> np.ndarray:
-        """A 64-bit key for each band, in which the band's number counts."""
+    def sketch(self, items: np.ndarray) -> tuple[np.ndarray, bytes]:
+        """A 64-bit key for each band, in which the band's number counts, and one mixed bit of every minimum."""
         short = (items >> np.uint64(32)).astype(np.uint32)
         least = np.full(len(self.factor), (1 << 32) - 1, np.uint32)
         for start in range(0, len(short), 256):
@@ -62,31 +68,104 @@ class MinHash:
         keys = np.arange(self.bands, dtype=np.uint64)
         for column in table.T:
             keys = joined(keys, column)
-        return keys.view(np.int64)
+        marks = np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).tobytes()
+        return keys.view(np.int64), marks.ljust(-(-len(marks) // 8) * 8, b"\0")
+
+
+def most_differing(bits: int, percent: int) -> int:
+    """Bits in which the signatures of sets that are ``percent`` % similar differ, but for a chance of 1 in 10 million."""
+    differ = (1 - percent / 100) / 2
+    return int(bits * differ + DOUBT * (bits * differ * (1 - differ)) ** 0.5)
 
 
 def set_sketches(docs: DataFrame, length: int, bands: int, rows: int) -> DataFrame:
-    """Per document: its number of shingles, a digest of the set and its band keys; null for an empty set."""
+    """Per document: its number of shingles, a digest of the set, its band keys and signature; null for an empty set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         functions = MinHash(bands, rows)
         for batch in batches:
             sets = [shingles(text.as_py(), length) for text in batch.column(2)]
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            keys = [functions.keys(s) if len(s) else None for s in sets]
-            columns = [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_shingles", "digest", "keys"])
+            keys, marks = zip(*[functions.sketch(s) if len(s) else (None, None) for s in sets]) if sets else ((), ())
+            columns = [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary())]
+            columns += [pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_shingles", "digest", "keys", "marks"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     read = docs.select("doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
-    return read.mapInArrow(sketch, f"doc_id {kind}, key string, n_shingles long, digest binary, keys array<long>")
+    return read.mapInArrow(sketch, f"doc_id {kind}, key string, n_shingles long, digest binary, keys array<long>, marks binary")
+
+
+def agreeing_rows(keys: np.ndarray, marks: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Pairs of rows that join all rows of a key whose marks differ in at most ``most`` bits; keys are sorted."""
+    pairs, group = [], np.arange(len(keys))
+
+    def root(row: int) -> int:
+        while group[row] != row:
+            row = group[row]
+        return row
+
+    first, apart = group.copy(), 1
+    while len(first := first[: np.searchsorted(first, len(keys) - apart)]) and len(first := first[keys[first] == keys[first + apart]]):
+        open_ = first[group[first] != group[first + apart]]
+        near = open_[np.bitwise_count(marks[open_] ^ marks[open_ + apart]).sum(axis=1) <= most]
+        for row in near.tolist():
+            a, b = root(row), root(row + apart)
+            if a != b:
+                group[max(a, b)] = min(a, b)
+                pairs.append((row, row + apart))
+        while (group[group] != group).any():
+            group[:] = group[group]
+        apart += 1
+    return pairs
+
+
+def bucket_links(sets: DataFrame, most: int, bucket: int = BUCKET) -> DataFrame:
+    """Edges that join sets of a shared bucket whose signatures differ in at most ``most`` bits.
+
+    Buckets are sorted over all tasks, so a large one is spread over several. Buckets that are cut by the end of
+    a task, or have more than ``bucket`` sets, are joined as a whole: each piece to its first set, then those.
+    """
 
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole, kept = set(), None
 
-def bucket_links(sets: DataFrame) -> DataFrame:
-    """Edges from the members of every shared bucket to its smallest one."""
-    keys = sets.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("v"), F.count("*").alias("n")).filter("n > 1").select("key", "v")
-    return keys.join(staged(shared, "shared_buckets"), "key").filter("node != v").select(F.col("node").alias("u"), "v").distinct()
+        def edges(keys: np.ndarray, nodes: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+            _, of_key, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+            loose = np.isin(keys, [*whole]) | (sizes[of_key] > bucket)
+            tight, tight_nodes = keys[~loose], nodes[~loose]
+            pairs = np.array(agreeing_rows(tight, marks[~loose], most), np.int64).reshape(-1, 2)
+            pieces, start, piece = np.unique(keys[loose], return_index=True, return_inverse=True)
+            heads = nodes[loose][start]
+            u, v = np.concatenate([tight_nodes[pairs[:, 0]], nodes[loose], heads]), np.concatenate([tight_nodes[pairs[:, 1]], heads[piece], heads])
+            of_head = pa.array([None] * (len(u) - len(pieces)) + pieces.tolist(), pa.int64())
+            return pa.RecordBatch.from_arrays([of_head, pa.array(u, pa.int64()), pa.array(v, pa.int64())], ["bucket", "u", "v"])
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            marks = np.frombuffer(b"".join(batch["marks"].to_pylist()), np.uint64).reshape(len(batch), -1)
+            rows = batch["bucket"].to_numpy(), batch["node"].to_numpy(), marks
+            if kept is None:
+                whole.add(rows[0][0])
+            else:
+                rows = tuple(np.concatenate(both) for both in zip(kept, rows))
+            last = np.searchsorted(rows[0], rows[0][-1])
+            if len(rows[0]) - last > bucket:
+                whole.add(rows[0][-1])
+                last = len(rows[0])
+            yield edges(*(column[:last] for column in rows))
+            kept = tuple(column[last:] for column in rows)
+        if kept is not None and len(kept[0]):
+            whole.add(kept[0][0])
+            yield edges(*kept)
+
+    rows = sets.select(F.explode("keys").alias("bucket"), "node", "marks")
+    dealt = rows.repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node")
+    found = staged(dealt.mapInArrow(link, "bucket long, u long, v long"), "bucket_links")
+    heads = found.filter("bucket is not null").select("bucket", "u")
+    first = heads.groupBy("bucket").agg(F.min("u").alias("v"))
+    return found.select("u", "v").unionByName(heads.join(first, "bucket").select("u", "v")).filter("u != v").distinct()
 
 
 def linked_sets(sets: list[np.ndarray], second: np.ndarray | None, percent: int) -> np.ndarray:
@@ -129,25 +208,47 @@ def neighbourhood_blocks(members: DataFrame) -> DataFrame:
     return members.groupBy("component").agg(blocks.cast("int").alias("blocks"))
 
 
+def compared(pairs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links (u, v) that join the similar texts of each group (component, a, b).
+
+    Texts of side 1 are compared with those of side 0 only; where there is one side, all with each other.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        places = np.stack([group["node"].to_numpy(), group["side"].to_numpy()])
+        sets = [shingles(text.as_py(), length) for text in group["text"]]
+        side = places[1] if places[1].any() else None
+        links = np.array([*spanning_links(linked_sets(sets, side, percent))], np.int64).reshape(-1, 2)
+        return pa.table({"u": places[0][links[:, 0]], "v": places[0][links[:, 1]]})
+
+    return pairs.select("node", "text", "side", "component", "a", "b").groupBy("component", "a", "b").applyInArrow(compare, "u long, v long")
+
+
 def confirmed_links(docs: DataFrame, sets: DataFrame, neighbourhoods: DataFrame, length: int, percent: int) -> DataFrame:
     """Compare the full sets of each neighbourhood and return links that join its similar ones."""
     members = staged(sets.select("node", "key", "n_shingles").join(neighbourhoods, "node"), "neighbours")
     sizes = staged(neighbourhood_blocks(members), "neighbourhoods")
     placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     texts = docs.select(document_key(docs["doc_id"], docs["text"]).alias("key"), "text")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    members = texts.join(placed, "key").select("node", "text", "component", "block", other)
-    paired = members.select("node", "text", "component", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        nodes, block = group["node"].to_numpy(), group["block"].to_numpy()
-        nodes, first = np.unique(nodes, return_index=True)
-        sets_, block = [shingles(group["text"][int(i)].as_py(), length) for i in first], block[first]
-        near = linked_sets(sets_, None if block.min() == block.max() else block, percent)
-        links = np.array([*spanning_links(near)], np.int64).reshape(-1, 2)
-        return pa.table({"u": nodes[links[:, 0]], "v": nodes[links[:, 1]]})
-
-    return paired.groupBy("component", "a", "b").applyInArrow(compare, "u long, v long")
+    # The join leaves rows dealt out by key, so dropping repeated rows moves nothing.
+    with_text = lambda rows: texts.join(rows, "key").dropDuplicates(["key"])
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    first = F.col("node") == F.col("component")
+    own = F.explode(F.when(first, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))
+    links = staged(compared(with_text(placed).withColumns({"a": own, "b": F.lit(0), "side": F.lit(0)}), length, percent), "links")
+    if sizes.filter("blocks > 1").isEmpty():
+        return links
+
+    parts = connected_components(links).withColumnRenamed("component", "part")
+    apart = placed.filter("blocks > 1 and node != component").join(parts, "node", "left").filter("part is null or part != component")
+    strays = staged(apart.drop("part"), "strays")
+    strips = staged(neighbourhood_blocks(strays).withColumnRenamed("blocks", "strips"), "stray_blocks")
+    strip = F.pmod(F.xxhash64("node", F.lit(1)), "strips").cast("int")
+    some = with_text(strays.join(strips, "component")).withColumns({"a": strip, "side": F.lit(1)}).withColumn("b", every("blocks"))
+    all_ = with_text(placed.join(strips, "component")).withColumns({"b": F.col("block"), "side": F.lit(0)}).withColumn("a", every("strips"))
+    columns = ["node", "text", "side", "component", "a", "b"]
+    return links.unionByName(compared(some.select(columns).unionByName(all_.select(columns)), length, percent))
 
 
 def near_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILARITY, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
@@ -160,12 +261,12 @@ def near_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIM
     """
     sketches = staged(set_sketches(docs, length, bands, rows).withColumn("row", F.monotonically_increasing_id()), "set_sketches")
     by_set = sketches.filter("digest is not null").groupBy("digest")
-    sets = staged(by_set.agg(F.min_by(F.struct("row", "key", "n_shingles", "keys"), "row").alias("s")).select("digest", F.col("s.row").alias("node"), F.col("s.key").alias("key"), F.col("s.n_shingles").alias("n_shingles"), F.col("s.keys").alias("keys")), "sets")
-    neighbourhoods = connected_components(bucket_links(sets))
+    sets = staged(by_set.agg(F.min_by(F.struct("row", "key", "n_shingles", "keys", "marks"), "row").alias("s")).select("digest", F.col("s.row").alias("node"), F.col("s.key").alias("key"), F.col("s.n_shingles").alias("n_shingles"), F.col("s.keys").alias("keys"), F.col("s.marks").alias("marks")), "sets")
+    neighbourhoods = connected_components(bucket_links(sets, most_differing(bands * rows, percent)))
     members = neighbourhoods.unionByName(neighbourhoods.select(F.col("component").alias("node"), "component").distinct())
     groups = connected_components(staged(confirmed_links(docs, sets, members, length, percent), "links"))
     named = sets.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("part"))
-    placed = staged(sketches.drop("keys").join(named, "digest", "left").withColumn("part", F.coalesce("part", -1 - F.col("row"))), "placed_documents")
+    placed = staged(sketches.drop("keys", "marks").join(named, "digest", "left").withColumn("part", F.coalesce("part", -1 - F.col("row"))), "placed_documents")
     rank = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id"), F.col("row"))
     first = staged(placed.groupBy("part").agg(F.min(rank).alias("first")), "groups")
     return placed.join(first, "part").select(

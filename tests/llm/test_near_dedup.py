@@ -56,6 +56,35 @@ def test_groups_match_all_pairs(spark, monkeypatch, length, words_per_edit):
         assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("bucket", [near_dedup.BUCKET, 10])
+def test_buckets_join_what_agrees(spark, bucket):
+    """Three kinds of signatures in each of 40 buckets, one of them large; small limits join buckets as a whole."""
+    rng = np.random.default_rng(8)
+    kinds = rng.integers(0, 1 << 63, (3, 5)).astype(np.uint64)
+    rows = [(i, [i % 40 if i < 400 else 7], (kinds[i % 3] ^ np.uint64(1 << i % 60)).tobytes()) for i in range(600)]
+    sets = spark.createDataFrame(rows, "node long, keys array<long>, marks binary")
+    found = {r.node: r.component for r in connected_components(near_dedup.bucket_links(sets, 12, bucket)).collect()}
+    kind_of = lambda i: (7 if i >= 400 else i % 40, i % 3)
+    for i in range(600):
+        first = next(j for j in range(600) if kind_of(j) == kind_of(i))
+        assert found.get(i, i) == found.get(first, first)
+    large = {found[i] for i in range(400, 600)}
+    assert len(large) == (1 if bucket == 10 else 3)
+
+
+def test_signatures_of_similar_sets_agree():
+    rng, minima = np.random.default_rng(6), near_dedup.MinHash(near_dedup.BANDS, near_dedup.BAND_ROWS)
+    most = near_dedup.most_differing(near_dedup.BANDS * near_dedup.BAND_ROWS, 80)
+
+    def differ(shared, own):
+        sets = rng.integers(0, 1 << 63, shared + 2 * own).astype(np.uint64)
+        a, b = (np.frombuffer(minima.sketch(s)[1], np.uint64) for s in (sets[: shared + own], sets[own:]))
+        return np.bitwise_count(a ^ b).sum()
+
+    assert all(differ(8 * size, size) <= most for size in (1, 3, 30) for _ in range(200))
+    assert sum(differ(30, 30) > most for _ in range(100)) > 80
+
+
 def test_many_short_similar_texts(spark):
     """Each shares most words with all others; blocks stay small though all shingles would fit into one."""
     start = " ".join(f"w{k}" for k in range(60))
