@@ -9,6 +9,8 @@ found where a trusted one surrounds them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,24 @@ KINDS = ("email", "ip", "card", "phone")
 TURNS, SUPPORT, TRUST = 3, 5, 0.9
 #: A pattern around SUPPORT identifiers or more is clearly unrelated if a smaller share of them is sure.
 RELATED = 0.1
-#: Characters before and after an identifier in which its neighbouring words are sought.
+#: Characters before and after an identifier in which its neighbouring words are sought; of longer ones this much counts.
 REACH = 60
+#: Matches handled as one run, and characters in a piece of text, so that time grows with the text and not its square.
+RUN, PIECE = 256, 1024
 SPAN = "struct<start: int, end: int, value: string>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_runs(items: Column) -> Column:
+    """An array cut into arrays of RUN items; an empty one is one empty run."""
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / RUN).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda run: F.slice(items, run * RUN + 1, F.lit(RUN)))
+
+
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -76,8 +91,16 @@ def spans(text: Column, pattern: str, sign: str = "[0-9]") -> Column:
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")
+
+    def placed(runs: Column) -> Column:
+        length = lambda run: F.aggregate(run, F.lit(0), lambda n, pair: n + F.length(pair["gap"]) + F.length(pair["value"]))
+        begun = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        further = lambda state, run: F.struct((state["at"] + length(run)).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+        starts = F.aggregate(runs, begun, further, lambda state: state["starts"])
+        return F.flatten(F.zip_with(runs, starts, lambda run, at: F.aggregate(run, F.struct(at.alias("at"), none.alias("spans")), step, lambda state: state["spans"])))
+
     pairs = F.zip_with(matches, between, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    found = bound(pairs, lambda p: bound(in_runs(p), placed))
     return F.when(text.rlike(sign) & text.rlike(pattern), found).otherwise(none)
 
 
@@ -92,10 +115,29 @@ def known_spans(text: Column) -> Column:
     )
 
 
-def contexts(text: Column, span: Column) -> Column:
-    """Lexical patterns around a span: the two words before it, and the word on either side."""
-    before = F.lower(F.substring(text, F.greatest(span["start"] - REACH, F.lit(0)) + 1, F.least(span["start"], F.lit(REACH))))
-    after = F.lower(F.substring(text, span["end"] + 1, F.lit(REACH)))
+def apart_from(spans_: Column, known: Column) -> Column:
+    """The spans that overlap none of the known ones. Each run of spans is held against the known ones near it."""
+
+    def of_run(run: Column) -> Column:
+        near = F.filter(known, lambda k: (k["end"] > F.get(run, F.lit(0))["start"]) & (k["start"] < F.get(run, F.size(run) - 1)["end"]))
+        return bound(near, lambda n: F.filter(run, lambda s: F.forall(n, lambda k: (s["end"] <= k["start"]) | (s["start"] >= k["end"]))))
+
+    return F.flatten(F.transform(in_runs(spans_), of_run))
+
+
+def contexts(pieces: Column, span: Column) -> Column:
+    """Lexical patterns around a span: the two words before it, and the word on either side.
+
+    ``pieces`` is the text in pieces of PIECE characters, so no context is sought from the start of a long text.
+    """
+
+    def cut(start: Column, length: Column) -> Column:
+        piece = F.floor(start / PIECE).cast("int")
+        there = F.concat(*[F.coalesce(F.get(pieces, piece + k), F.lit("")) for k in (0, 1)])
+        return F.lower(F.substring(there, start - piece * PIECE + 1, length))
+
+    before = cut(F.greatest(span["start"] - REACH, F.lit(0)), F.least(span["start"], F.lit(REACH)))
+    after = cut(span["end"], F.lit(REACH))
     left, two = F.regexp_extract(before, r"(\S+)\s*$", 1), F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1)
     right = F.regexp_extract(after, r"^\s*(\S+)", 1)
     made = F.array(F.when(two != "", F.concat(two, F.lit(" _"))), F.when((left != "") & (right != ""), F.concat(left, F.lit(" _ "), right)))
@@ -132,10 +174,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(docs["text"], F.lit(""))
     known = docs.select(F.monotonically_increasing_id().alias("row"), docs["doc_id"], text.alias("text"), known_spans(text).alias("known"))
-    apart = lambda s, k: (s["end"] <= k["start"]) | (s["start"] >= k["end"])
-    others = F.filter(spans(F.col("text"), IDENTIFIER), lambda s: F.forall("known", lambda k: apart(s, k)))
-    mention = lambda is_known: lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.lit(is_known).alias("known"), contexts(F.col("text"), s).alias("patterns"))
-    found = known.withColumn("mentions", F.concat(F.transform("known", mention(True)), F.transform(others, mention(False))))
+    others = known.withColumn("others", bound(spans(F.col("text"), IDENTIFIER), lambda s: apart_from(s, F.col("known"))))
+    mention = lambda pieces, is_known: lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.lit(is_known).alias("known"), contexts(pieces, s).alias("patterns"))
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    found = others.withColumn("mentions", bound(pieces, lambda p: F.concat(F.transform("known", mention(p, True)), F.transform("others", mention(p, False))))).drop("others")
     found = staged(found.drop("text"), "mentions")
     mentions = found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     learned = F.sort_array(F.collect_list(F.struct(F.lit("identifier").alias("kind"), "start", "end", "value"))).alias("learned")

@@ -48,6 +48,13 @@ def test_known_forms(spark):
         assert tuples(r.known) == brute_spans(texts[r.doc_id]), texts[r.doc_id][:200]
 
 
+def test_very_many_identifiers_in_one_text(spark):
+    # Made-up addresses and part numbers between them.
+    text = " ".join(f"é{i} user{i}@mail.example part zq{i}-7755" for i in range(20_000))
+    found = personal_data.find_personal_data(spark.createDataFrame([document(1, text)], SCHEMA)).first()
+    assert tuples(found.known) == brute_spans(text)
+
+
 def test_context_finds_other_identifiers(spark):
     known = [document(i, f"so {'abc'[i % 3]} my contact is user{i}@mail.example today") for i in range(30)]
     other = [document(90, "well my contact is zq81-7755 today"), document(91, "the part is zq99-1234 long"), document(92, "see zq81-7755")]
