@@ -230,23 +230,24 @@ def confirmed_links(docs: DataFrame, sets: DataFrame, neighbourhoods: DataFrame,
     sizes = staged(neighbourhood_blocks(members), "neighbourhoods")
     placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     texts = docs.select(document_key(docs["doc_id"], docs["text"]).alias("key"), "text")
-    # The join leaves rows dealt out by key, so dropping repeated rows moves nothing.
-    with_text = lambda rows: texts.join(rows, "key").dropDuplicates(["key"])
+    # The join leaves rows dealt out by key, so dropping repeated rows moves nothing. Texts are moved here once.
+    placed = staged(texts.join(placed, "key").dropDuplicates(["key"]), "neighbour_texts")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
     first = F.col("node") == F.col("component")
     own = F.explode(F.when(first, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))
-    links = staged(compared(with_text(placed).withColumns({"a": own, "b": F.lit(0), "side": F.lit(0)}), length, percent), "links")
+    links = staged(compared(placed.withColumns({"a": own, "b": F.lit(0), "side": F.lit(0)}), length, percent), "links")
     if sizes.filter("blocks > 1").isEmpty():
         return links
 
     parts = connected_components(links).withColumnRenamed("component", "part")
-    apart = placed.filter("blocks > 1 and node != component").join(parts, "node", "left").filter("part is null or part != component")
-    strays = staged(apart.drop("part"), "strays")
+    others = placed.filter("blocks > 1 and node != component").select("node", "component", "n_shingles")
+    strays = staged(others.join(parts, "node", "left").filter("part is null or part != component").drop("part"), "strays")
     strips = staged(neighbourhood_blocks(strays).withColumnRenamed("blocks", "strips"), "stray_blocks")
     strip = F.pmod(F.xxhash64("node", F.lit(1)), "strips").cast("int")
-    some = with_text(strays.join(strips, "component")).withColumns({"a": strip, "side": F.lit(1)}).withColumn("b", every("blocks"))
-    all_ = with_text(placed.join(strips, "component")).withColumns({"b": F.col("block"), "side": F.lit(0)}).withColumn("a", every("strips"))
+    met = placed.filter("blocks > 1").join(strips, "component")
+    some = met.join(strays.select("node"), "node").withColumns({"a": strip, "side": F.lit(1)}).withColumn("b", every("blocks"))
+    all_ = met.withColumns({"b": F.col("block"), "side": F.lit(0)}).withColumn("a", every("strips"))
     columns = ["node", "text", "side", "component", "a", "b"]
     return links.unionByName(compared(some.select(columns).unionByName(all_.select(columns)), length, percent))
 
