@@ -145,13 +145,12 @@ def blocked_running_sum(df: DataFrame, group_cols: list[str], index_col: str, va
                       (offsets["_off"] + local["_local"]).cast("long").alias(out_col))
 
 
-def greatest_lateness(df: DataFrame, ts_col: str = "ts", order_col: str = "seq", block: int = 1 << 20) -> DataFrame:
-    """The largest amount by which a row's time trails an earlier-arrived row: one row, ``lateness``.
+def arrival_lateness(df: DataFrame, ts_col: str = "ts", order_col: str = "seq", block: int = 1 << 20) -> DataFrame:
+    """How far each row's time trails that of rows that arrived before it: one row per row, ``lateness``.
 
     A row's lateness is the largest ``ts_col`` among rows of smaller
-    ``order_col``, minus its own; the result is at least 0. A stream watermark
-    delayed by this much drops no row of the log. Rows are cut into blocks of
-    ``block`` consecutive positions; a running maximum runs within each block,
+    ``order_col``, minus its own, and at least 0; rows with equal ``order_col`` are copies and count once. Rows are
+    cut into blocks of ``block`` consecutive positions; a running maximum runs within each block,
     and block maxima (one row per block) give each block's carry.
     """
     rows = df.select(F.col(ts_col).alias("_t"), F.col(order_col).alias("_o")).dropDuplicates(["_o"])
@@ -161,7 +160,11 @@ def greatest_lateness(df: DataFrame, ts_col: str = "ts", order_col: str = "seq",
     maxima = rows.groupBy("_blk").agg(F.max("_t").alias("_bmax"))
     earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.withColumn("_carry", F.max("_bmax").over(earlier)).select("_blk", "_carry")
-    joined = local.join(carry, "_blk", "left")
     prior = F.greatest(F.col("_before"), F.col("_carry"))
-    return joined.agg(F.coalesce(F.max(prior - F.col("_t")), F.lit(0)).alias("_l")).select(
-        F.greatest(F.col("_l"), F.lit(0)).cast("long").alias("lateness"))
+    late = F.greatest(F.coalesce(prior - F.col("_t"), F.lit(0)), F.lit(0))
+    return local.join(carry, "_blk", "left").select(late.cast("long").alias("lateness"))
+
+
+def greatest_lateness(df: DataFrame, ts_col: str = "ts", order_col: str = "seq", block: int = 1 << 20) -> DataFrame:
+    """The largest :func:`arrival_lateness`, or 0: one row, ``lateness``. A watermark delayed by it drops no row of the log."""
+    return arrival_lateness(df, ts_col, order_col, block).agg(F.coalesce(F.max("lateness"), F.lit(0)).alias("lateness"))

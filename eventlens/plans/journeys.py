@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from eventlens.operators.events import dedupe, filter_page_views
 from eventlens.operators.ordered import latest_before, previous_row
 from eventlens.operators.sequences import assign_segments
 from eventlens.operators.visitors import HOUR
-from eventlens.session import prepare
-from eventlens.sources.tables import read_table
+from eventlens.operators.ingest import parse_access_lines
+from eventlens.plans.trending import requests
+from eventlens.session import prepare, scratch_path
+from eventlens.sources.tables import read_path, read_table, table_path
 
 SESSION_GAP = 1800
 DAY_MS = 86_400_000
@@ -23,26 +27,38 @@ def _at() -> Column:
     return F.struct("ts", "seq")
 
 
-def behavior_funnel(behavior: DataFrame, size: int = HOUR) -> DataFrame:
-    """Per hour, the users who viewed, later carted, and then bought: ``window_end, viewers, carted, bought``.
+def _funnel(behavior: DataFrame, *groups: Column) -> DataFrame:
+    """Users per group of views who viewed, later carted, and then bought: the groups, ``viewers, carted, bought``.
 
     A view leads to a cart if the user's last cart of the item is later, and on to
     a purchase if the last cart that a purchase follows is later. So three times per
-    user and item decide, and no user's events are walked in order.
+    user and item decide, and no user's events are walked in order. Views with a null group are left out.
     """
-    events = behavior.where(F.col("behavior").isin("pv", "cart", "buy")).select("user_id", "item_id", "behavior", _at().alias("at"))
+    events = behavior.where(F.col("behavior").isin("pv", "cart", "buy"))
+    timed = events.select("user_id", "item_id", "behavior", _at().alias("at"))
     pair = ["user_id", "item_id"]
-    last = events.groupBy(*pair).agg(F.max(F.when(F.col("behavior") == "cart", F.col("at"))).alias("last_cart"),
-                                     F.max(F.when(F.col("behavior") == "buy", F.col("at"))).alias("last_buy"))
+    last = timed.groupBy(*pair).agg(F.max(F.when(F.col("behavior") == "cart", F.col("at"))).alias("last_cart"),
+                                    F.max(F.when(F.col("behavior") == "buy", F.col("at"))).alias("last_buy"))
     last = last.where("last_cart is not null")
-    bought = (events.where("behavior = 'cart'").join(last.where("last_buy is not null"), pair).where("at < last_buy")
-                    .groupBy(*pair).agg(F.max("at").alias("bought_cart")))
-    end = (floor_div(F.col("at.ts"), size) + 1) * size
-    views = events.where("behavior = 'pv'").groupBy(*pair, end.alias("window_end")).agg(F.min("at").alias("view"))
+    bought = (timed.where("behavior = 'cart'").join(last.where("last_buy is not null"), pair).where("at < last_buy")
+                   .groupBy(*pair).agg(F.max("at").alias("bought_cart")))
+    viewed = events.where("behavior = 'pv'").select(*pair, _at().alias("at"), *groups)
+    names = viewed.columns[3:]
+    views = viewed.dropna(subset=names).groupBy(*pair, *names).agg(F.min("at").alias("view"))
     seen = views.join(last, pair, "left").join(bought, pair, "left")
-    users = seen.groupBy("window_end", "user_id").agg(F.max(F.coalesce(F.col("last_cart") > F.col("view"), F.lit(False))).alias("carted"),
-                                                      F.max(F.coalesce(F.col("bought_cart") > F.col("view"), F.lit(False))).alias("bought"))
-    return users.groupBy("window_end").agg(F.count("user_id").alias("viewers"), F.count_if("carted").alias("carted"), F.count_if("bought").alias("bought"))
+    users = seen.groupBy(*names, "user_id").agg(F.max(F.coalesce(F.col("last_cart") > F.col("view"), F.lit(False))).alias("carted"),
+                                                F.max(F.coalesce(F.col("bought_cart") > F.col("view"), F.lit(False))).alias("bought"))
+    return users.groupBy(*names).agg(F.count("user_id").alias("viewers"), F.count_if("carted").alias("carted"), F.count_if("bought").alias("bought"))
+
+
+def behavior_funnel(behavior: DataFrame, size: int = HOUR) -> DataFrame:
+    """Per hour, the users who viewed, later carted, and then bought: ``window_end, viewers, carted, bought``."""
+    return _funnel(behavior, ((floor_div("ts", size) + 1) * size).alias("window_end"))
+
+
+def funnel_by_category(behavior: DataFrame) -> DataFrame:
+    """The same per item category and UTC day of the view: ``category_id, day, viewers, carted, bought``."""
+    return _funnel(behavior, F.col("category_id"), day_of("ts").alias("day"))
 
 
 def user_sessions(behavior: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -99,6 +115,34 @@ def visitor_retention(behavior: DataFrame) -> DataFrame:
     return back.join(sizes, "cohort_day").select("cohort_day", "days_after", "users", (F.col("users") / F.col("size")).alias("share"))
 
 
+def page_flow(access_lines: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """How often visitors go from one page directly to another: ``from_url, to_url, cnt, share``.
+
+    Two requests of one address in a row are a step if less than ``gap`` seconds lie between them. ``share`` is that
+    of all steps from the page.
+    """
+    visits = requests(access_lines, ("seq", "client_id", "url", "ts")).select("client_id", "url", F.unix_seconds("ts").alias("ts"), "seq")
+    moves = previous_row(visits, ["client_id"], "ts", "seq", ["url"]).where(F.col("ts") - F.col("prev_ts") < gap)
+    steps = moves.groupBy(F.col("prev_url").alias("from_url"), F.col("url").alias("to_url")).agg(F.count("*").alias("cnt"))
+    leaving = moves.groupBy(F.col("prev_url").alias("from_url")).agg(F.count("*").alias("all"))
+    return steps.join(leaving, "from_url").select("from_url", "to_url", "cnt", (F.col("cnt") / F.col("all")).alias("share"))
+
+
+def run_page_flow_job(spark: SparkSession, input_path: str, output_dir: str, gap: int = SESSION_GAP) -> dict[str, str]:
+    """Write the steps between pages to ``<output_dir>/steps`` and lines that do not parse to ``rejects``."""
+    prepare(spark)
+    lines = read_path(spark, input_path, "access_lines")
+    paths = {name: os.path.join(output_dir, name) for name in ("steps", "rejects")}
+    parse_access_lines(lines)[1].write.mode("overwrite").parquet(paths["rejects"])
+    page_flow(lines, gap).write.mode("overwrite").parquet(paths["steps"])
+    return paths
+
+
+def page_flow_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the page-flow job on ``input_dir``'s access lines and read the steps back."""
+    return spark.read.parquet(run_page_flow_job(spark, table_path(input_dir, "access_lines"), scratch_path(spark, "page-flow"))["steps"])
+
+
 def ad_purchases_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Clicks and credited purchases of every ad."""
     prepare(spark)
@@ -123,6 +167,12 @@ def behavior_funnel_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return behavior_funnel(read_table(spark, input_dir, "user_behavior"))
 
 
+def funnel_by_category_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Viewers, and those who went on to cart and to buy, per item category and day."""
+    prepare(spark)
+    return funnel_by_category(read_table(spark, input_dir, "user_behavior"))
+
+
 def user_sessions_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sessions of every user in the behavior log."""
     prepare(spark)

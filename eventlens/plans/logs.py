@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators import ingest as I
 from eventlens.operators.events import dedupe, filter_page_views, filter_static_assets, filter_uninstalls
+from eventlens.operators.ordered import arrival_lateness
 from eventlens.session import prepare, scratch_path
 from eventlens.sources.tables import read_path, read_table, table_path
 
+#: The raw logs, with the milliseconds in a unit of their ``ts``; access lines hold theirs in the text.
+LOG_UNITS = {"user_behavior": 1000, "access_lines": None, "app_marketing": 1, "ad_click_log": 1000, "login_log": 1000,
+             "order_log": 1000, "receipt_log": 1000}
+
 TEXT_FIELDS = {
     "behavior": I.BEHAVIOR_FIELDS,
     "ad_clicks": I.AD_CLICK_FIELDS,
@@ -110,3 +115,33 @@ def behavior_topic_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The records that publishing ``input_dir``'s behavior log puts on the topic."""
     prepare(spark)
     return behavior_records(read_table(spark, input_dir, "user_behavior"))
+
+
+def lateness_summary(late: DataFrame, keys: list[str], share: int = 999) -> DataFrame:
+    """Per group of ``keys``: ``events, late, max_lateness_ms, usual_lateness_ms`` of the column ``lateness``.
+
+    ``share`` in a thousand events are no later than usual. Events are counted per lateness first, so the running
+    counts cover different values only.
+    """
+    counts = late.groupBy(*keys, "lateness").agg(F.count("*").alias("n"))
+    upto = Window.partitionBy(*keys).orderBy("lateness")
+    ranked = counts.withColumn("upto", F.sum("n").over(upto)).withColumn("all", F.sum("n").over(Window.partitionBy(*keys)))
+    usual = F.min(F.when(F.col("upto") * 1000 >= F.col("all") * share, F.col("lateness")))
+    return ranked.groupBy(*keys).agg(F.sum("n").alias("events"), F.coalesce(F.sum(F.when(F.col("lateness") > 0, F.col("n"))), F.lit(0)).alias("late"),
+                                     F.max("lateness").alias("max_lateness_ms"), usual.alias("usual_lateness_ms"))
+
+
+def log_lateness_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How late events arrive in each raw log, to choose the delay of the jobs that read it as a stream."""
+    prepare(spark)
+    parts = []
+    for log, unit in LOG_UNITS.items():
+        rows = read_table(spark, input_dir, log)
+        if unit is None:
+            rows, _ = I.parse_access_lines(rows, on_error="drop", distinct=False, keep=("seq", "ts"))
+        time = F.unix_millis("ts") if unit is None else F.col("ts") * unit
+        parts.append(arrival_lateness(rows.select("seq", time.alias("ts"))).withColumn("log", F.lit(log)))
+    late = parts[0]
+    for part in parts[1:]:
+        late = late.unionByName(part)
+    return lateness_summary(late, ["log"])
