@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.staging import document_key, keep_documents, staged
 
-BLOCK_BYTES = 16384
+#: Small enough that most texts have several blocks, which many share even where whole texts differ.
+BLOCK_BYTES = 512
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Rounds of pairing that fit in an identity beside the name: texts of up to 2**64 blocks.
 ROUNDS = 64
