@@ -26,6 +26,8 @@ from eventlens.llm.staging import staged
 COSINE = 0.93
 #: Leading directions that carry the grid, and vectors that their fit reads at most.
 DIRECTIONS, FIT_ROWS = 6, 5000
+#: Of these, the directions in whose cells intervals meet.
+CELL_DIRECTIONS = 3
 #: Vectors in an interval, and in a piece that is compared without further halving.
 INTERVAL, PIECE = 2048, 256
 #: Room for rounding in distances between boxes, which are compared in another basis than the cosines.
@@ -94,13 +96,28 @@ def grid_intervals(vectors: DataFrame, turn: np.ndarray, reach: float) -> DataFr
     return sequence.mapInArrow(cut, "label long, size int, nodes array<long>, copies array<long>, rows binary, box array<struct<low: double, high: double>>")
 
 
-def close_pairs(intervals: DataFrame, reach: float) -> DataFrame:
-    """Pairs of intervals (a, b) of one label whose boxes are no further apart than ``reach``."""
-    boxes = intervals.select("label", "size", F.col("interval").alias("a"), F.col("box").alias("box_a"))
-    others = intervals.select("label", "size", F.col("interval").alias("b"), F.col("box").alias("box_b"))
+def close_pairs(intervals: DataFrame, reach: float, directions: int) -> DataFrame:
+    """Pairs of intervals (a, b) of one label whose boxes are no further apart than ``reach``.
+
+    Intervals meet in the grid cells that their boxes cover in the first ``directions``, of one side with the
+    cells around them, so those of distant cells are never paired.
+    """
+
+    def in_cells(side: str, margin: float) -> DataFrame:
+        rows = intervals.select("label", "size", F.col("interval").alias(side), F.col("box").alias(f"box_{side}"))
+        for n in range(directions):
+            ends = F.col(f"box_{side}")[n]
+            first = F.floor((ends["low"] - margin) / reach)
+            rows = rows.select("*", first.alias(f"first_{side}{n}"), F.explode(F.sequence(first, F.floor((ends["high"] + margin) / reach))).alias(f"cell{n}"))
+        return rows
+
     gaps = F.zip_with("box_a", "box_b", lambda x, y: F.pow(F.greatest(F.lit(0.0), x["low"] - y["high"], y["low"] - x["high"]), F.lit(2.0)))
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
-    return boxes.join(others, ["label", "size"]).filter((F.col("a") <= F.col("b")) & (distance <= reach * reach + SLACK)).select("a", "b")
+    cells = [f"cell{n}" for n in range(directions)]
+    met = in_cells("a", 0.0).join(in_cells("b", reach * (1 + SLACK) + SLACK), ["label", "size", *cells]).filter("a <= b")
+    for n in range(directions):  # of the cells that two intervals share, the first one pairs them
+        met = met.filter(F.col(f"cell{n}") == F.greatest(f"first_a{n}", f"first_b{n}"))
+    return met.filter(distance <= reach * reach + SLACK).select("a", "b")
 
 
 def join_sequences(first: np.ndarray, second: np.ndarray, turn: np.ndarray, reach: float, cosine: float) -> np.ndarray:
@@ -129,7 +146,7 @@ def vector_links(vectors: DataFrame, cosine: float) -> DataFrame:
     reach = sqrt(2 - 2 * cosine)
     turn = leading_directions(vectors, width)
     intervals = staged(grid_intervals(vectors, turn, reach).withColumn("interval", F.monotonically_increasing_id()), "intervals")
-    pairs = staged(close_pairs(intervals, reach), "interval_pairs")
+    pairs = staged(close_pairs(intervals, reach, min(CELL_DIRECTIONS, turn.shape[1])), "interval_pairs")
     sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("interval"))
 
     def compare(group: pa.Table) -> pa.Table:
