@@ -100,8 +100,12 @@ class LanguageModel:
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn n-gram distributions from documents (doc_id, text, lang), at most FIT_ROWS of each language."""
     known = docs.filter("lang is not null and text is not null")
+    # Those with the least hashes are chosen. A hash bound that about four times as many pass keeps the rest from the sort.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    low = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= 4 * FIT_ROWS / F.col("size")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= FIT_ROWS)
+    few = known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").filter(low)
+    chosen = few.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= FIT_ROWS)
     # At most FIT_ROWS ids for each language.
     sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"])
 
