@@ -29,24 +29,30 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Special tokens that the vocabulary's own tokenizer finds in texts.
+SPECIAL = {"<|endoftext|>": 50256}
+
+
 @cache
-def tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a rank file; special tokens' names in a text are ordinary text."""
+def tokenizer(path: str, special: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """The byte-level BPE of a rank file. Names in ``special`` are one token each, other names are ordinary text."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(special))
 
 
-def token_ids(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+def token_ids(docs: DataFrame, vocabulary: str, end_id: int, special: dict[str, int] | None = None) -> DataFrame:
     """Per document: doc_id, its partition, the partition's tokens before it, its own, and their ids.
 
     Ids are stored as little-endian integers of 32 bits. ``vocabulary`` must be readable on all executors.
     """
 
+    names = tuple((special or {}).items())
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, codes = TaskContext.get().partitionId(), 0, tokenizer(vocabulary)
+        part, before, codes = TaskContext.get().partitionId(), 0, tokenizer(vocabulary, names)
         for batch in batches:
-            ids = [np.append(codes.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id) for text in batch.column(1)]
+            ids = [np.append(codes.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id) for text in batch.column(1)]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             starts = before + np.cumsum(lengths) - lengths
             before += int(lengths.sum())
@@ -60,15 +66,18 @@ def token_ids(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, part int, before long, tokens long, ids binary")
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id: int = END_ID, special: dict[str, int] | None = None
+) -> DataFrame:
     """Pack documents (doc_id, text) into sequences of ``window`` tokens.
 
     Returns one row per piece: doc_id, start (the document's tokens before the piece), length, doc_tokens,
     sequence_id, offset within the sequence, and ids as little-endian integers of 32 bits. Each document
     ends with ``end_id``; a null or empty text is that token alone. Rows that repeat are packed each time.
-    An empty table gives no pieces.
+    An empty table gives no pieces. Names of special tokens in a text are ordinary text, so that no text can
+    end a document early, unless ``special`` gives their ids.
     """
-    encoded = staged(token_ids(docs, vocabulary, end_id), "token_ids")
+    encoded = staged(token_ids(docs, vocabulary, end_id, special), "token_ids")
     totals = encoded.groupBy("part").agg(F.max(F.col("before") + F.col("tokens")).alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the input, so this table's size is bounded by their number.
@@ -93,8 +102,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_i
 def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of a folder's ``documents`` lies, with a checksum of its token ids.
 
-    ``tokenizers`` is the folder with the vocabulary, by default that of the variable TOKENIZER_DIR.
+    ``tokenizers`` is the folder with the vocabulary, by default that of the variable TOKENIZER_DIR. Ids are those of
+    the vocabulary's own tokenizer, special tokens included.
     """
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary)
+    pieces = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary, special=SPECIAL)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

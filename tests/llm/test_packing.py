@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_samples import SCHEMA, document, no_documents, odd_documents
-from eventlens.llm.packing import END_ID, VOCABULARY, pack_documents
+from eventlens.llm.packing import END_ID, SPECIAL, VOCABULARY, pack_documents
 
 
 @pytest.fixture(scope="module")
@@ -45,9 +45,14 @@ def test_round_trip(spark, folder, window):
     assert sorted(room) == list(range(len(room)))
 
 
-def test_names_of_special_tokens_are_text(spark, folder):
-    docs = spark.createDataFrame([document(1, "<|endoftext|>")], SCHEMA)
-    assert pack_documents(docs, os.path.join(folder, VOCABULARY)).first().length > 2
+def test_names_of_special_tokens(spark, folder):
+    texts = ["<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>", "<|endoftext| >", "<|<|endoftext|>|>"]
+    docs = spark.createDataFrame([document(i, text) for i, text in enumerate(texts)], SCHEMA).coalesce(1)
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for special in (None, SPECIAL):
+        plain.encode_special_tokens = special is None
+        found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pack_documents(docs, os.path.join(folder, VOCABULARY), special=special).collect()}
+        assert found == {i: [*plain.encode(text, add_special_tokens=False).ids, END_ID] for i, text in enumerate(texts)}
 
 
 def test_repeated_rows_and_empty_table(spark, folder):
