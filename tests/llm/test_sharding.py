@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from corpus_samples import SCHEMA, document, no_documents, odd_documents
+from eventlens.llm import sharding
 from eventlens.llm.sharding import shuffled_shards, write_shards
 
 
@@ -29,6 +30,23 @@ def test_even_gapless_and_repeatable(corpus):
     assert places == {r.doc_id: (r.shard, r.slot) for r in again}
 
 
+def test_partitions_hold_several_buckets(corpus, monkeypatch):
+    places = {tuple(r) for r in shuffled_shards(corpus, bucket_bytes=500).select("doc_id", "shard", "slot").collect()}
+    corpus.sparkSession.conf.set("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(sharding, "SHARED", 16)
+    try:
+        assert places == {tuple(r) for r in shuffled_shards(corpus, bucket_bytes=500).select("doc_id", "shard", "slot").collect()}
+    finally:
+        corpus.sparkSession.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_rows_repeated_very_often(spark):
+    docs = spark.createDataFrame([document(1, "again and again")] * 3000 + [document(2, "once")], SCHEMA)
+    out = shuffled_shards(docs, bucket_bytes=200).collect()
+    assert Counter((r.shard, r.slot) for r in out) == {(s, k): 1 for s in range(16) for k in range((s + 1) * 3001 // 16 - s * 3001 // 16)}
+    assert Counter(r.text for r in out) == {"again and again": 3000, "once": 1}
+
+
 def test_order_is_random(corpus):
     order = [r.doc_id for r in sorted(shuffled_shards(corpus).collect(), key=lambda r: (r.shard, r.slot))]
     rising = sum(a < b for a, b in zip(order, order[1:]))
