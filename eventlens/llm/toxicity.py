@@ -1,6 +1,7 @@
 """Scoring documents for toxicity with a learned lexicon that tolerates misspellings.
 
-The lexicon holds beginnings of words that labelled toxic documents use far more often than others. Its
+The lexicon holds beginnings of words that labelled toxic documents use far more often than others, short words
+as a whole, and in scripts without spaces any run of letters. Its
 trie is intersected with a Levenshtein automaton: each state is a set of places in the trie with the edits
 spent so far, so a word is looked up letter by letter, and most words end after a few. Finds add up within a
 window of words, apart for exact and misspelled terms and for terms of either kind inside quotations, as
@@ -18,10 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Labelled documents that the model is fitted to at most, and terms in the lexicon.
-FIT_ROWS, TERMS = 12_000, 300
-#: Letters in a term; from MISSPELLED letters on, one edit is allowed.
+#: Labelled documents that the model is fitted to at most.
+FIT_ROWS = 12_000
+#: Letters in a beginning of a word; from MISSPELLED letters on, one edit is allowed.
 SHORTEST, LONGEST, MISSPELLED = 4, 10, 5
+#: Ends a term that is a whole word, as words with fewer than SHORTEST letters are.
+END = " "
+#: Scripts without spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han. Terms start anywhere, with two letters or more.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]"
 #: How surprising a term's use in toxic documents must be, as a log-likelihood ratio.
 SURPRISE = 22.0
 #: Words over which finds add up.
@@ -29,6 +34,7 @@ WINDOW = 50
 #: Words that a quotation has at most.
 QUOTED_WORDS = 50
 WORD = re.compile(r"[^\W_]+")
+_UNSPACED = re.compile(UNSPACED)
 
 
 def quotation(opening: str, closing: str, marks: str) -> str:
@@ -99,16 +105,25 @@ class TermAutomaton:
         return found
 
     def look_up(self, word: str) -> tuple[float, float]:
-        """The largest weight of the terms that the word begins with, and of those within one edit."""
+        """The largest weight of the terms that the word begins with, and of those within one edit.
+
+        In a script without spaces, terms may begin at any letter.
+        """
+        found = [self.look_up_start(word)]
+        found += [self.look_up_start(word[m.start() : m.start() + LONGEST + 1]) for m in _UNSPACED.finditer(word, 1)]
+        exact, close = map(max, zip(*found))
+        return exact, 0.0 if exact else close
+
+    def look_up_start(self, word: str) -> tuple[float, float]:
         state, exact, close = self.start, 0.0, 0.0
-        for letter in word:
+        for letter in word + END:
             following = self.steps[state].get(letter)
             state = self.step(state, letter) if following is None else following
             if not self.places[state]:
                 break
             found = self.found[state]
             exact, close = max(exact, found[0]), max(close, found[1])
-        return exact, 0.0 if exact else close
+        return exact, close
 
 
 def passages(text: str) -> Iterator[tuple[str, bool]]:
@@ -162,18 +177,26 @@ def log_likelihood_ratio(toxic: Column, clean: Column, all_toxic: int, all_clean
     return 2 * (part(toxic, all_toxic / (all_toxic + all_clean)) + part(clean, all_clean / (all_toxic + all_clean)))
 
 
+def term_starts(word: Column) -> Column:
+    """The terms that a word may stand for: its beginnings, itself if it is short, or runs of letters if its script has no spaces."""
+    upto = lambda shortest, rest: F.transform(F.sequence(F.lit(shortest), F.least(F.length(rest), F.lit(LONGEST))), lambda n: F.left(rest, n))
+    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda at: upto(2, F.substring(word, at, F.lit(LONGEST)))))
+    unspaced = word.rlike(UNSPACED) & (F.length(word) > 1)
+    return F.when(unspaced, runs).when(F.length(word) < SHORTEST, F.array(F.concat(word, F.lit(END)))).otherwise(upto(SHORTEST, word))
+
+
 def learn_terms(sample: DataFrame, all_toxic: int, all_clean: int) -> dict[str, float]:
-    """Beginnings of words that toxic documents favour, with their log-odds."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]{4,}"), F.lit(0)))
-    starts = F.array_distinct(F.flatten(F.transform(words, lambda w: F.transform(F.sequence(F.lit(SHORTEST), F.least(F.length(w), F.lit(LONGEST))), lambda n: F.left(w, n)))))
+    """Terms that toxic documents favour, with their log-odds; the sample's size bounds their number."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    starts = F.array_distinct(F.flatten(F.transform(words, term_starts)))
     counts = sample.select("toxic", F.explode(starts).alias("term")).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     odds = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * (all_clean / all_toxic))
     surprise = log_likelihood_ratio(F.col("toxic"), F.col("clean"), all_toxic, all_clean)
-    best = counts.select("term", odds.alias("odds"), surprise.alias("surprise")).filter((F.col("odds") > 1) & (F.col("surprise") >= SURPRISE))
-    found = {r.term: r.odds for r in best.orderBy(F.desc("surprise"), "term").limit(LONGEST * TERMS).collect()}
+    best = counts.select("term", odds.alias("odds")).filter((odds > 1) & (surprise >= SURPRISE))
+    found = {r.term: r.odds for r in best.collect()}
     # Where a longer beginning occurs in the same documents, the shorter one says no more and would match other words.
     implied = {term[:n] for term, odds in found.items() for n in range(SHORTEST, len(term)) if found.get(term[:n]) == odds}
-    return dict([(term, odds) for term, odds in found.items() if term not in implied][:TERMS])
+    return {term: odds for term, odds in found.items() if term not in implied}
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:

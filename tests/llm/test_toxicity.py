@@ -33,6 +33,27 @@ def test_automaton_matches_edit_distances():
         assert automaton.look_up(word) == (exact, 0.0 if exact else close), word
 
 
+def test_short_words_and_scripts_without_spaces():
+    automaton = toxicity.TermAutomaton({"oaf ": 2.0, "悪口": 3.0, "悪口雑言罵倒": 4.0})
+    for word, found in {"oaf": (2, 0), "oafs": (0, 0), "loaf": (0, 0), "oa": (0, 0), "彼は悪口を言う": (3, 0), "悪口": (3, 0), "口悪": (0, 0), "x彼は悪口雑言罵倒": (4, 0), "彼は悪言雑言罵倒だ": (0, 4)}.items():
+        assert automaton.look_up(word) == found, word
+
+
+def test_terms_that_words_stand_for(spark):
+    words = spark.createDataFrame([("oaf",), ("villains",), ("悪口を",), ("悪",)], "word string")
+    found = {r.word: r.terms for r in words.select("word", toxicity.term_starts(words["word"]).alias("terms")).collect()}
+    assert found == {"oaf": ["oaf "], "villains": ["vill", "villa", "villai", "villain", "villains"], "悪口を": ["悪口", "悪口を", "口を"], "悪": ["悪 "]}
+
+
+def test_learns_short_and_unspaced_terms(spark):
+    """Made-up documents whose toxic ones hold a short word or, within a clause, two signs."""
+    plain, toxic = ["the river runs", "川は静かに流れる"], ["the oaf runs", "川は悪口に流れる"]
+    docs = spark.createDataFrame([document(i, (plain if i % 4 > 1 else toxic)[i % 2]) for i in range(400)], SCHEMA)
+    model = toxicity.fit_toxicity(docs, spark.range(400).selectExpr("id doc_id", "int(id % 4 < 2) toxic"))
+    assert {"oaf ", "悪口"} <= model.weights.keys()
+    assert {r.doc_id % 4 for r in toxicity.score_documents(docs, model).filter("score >= 0.5").collect()} == {0, 1}
+
+
 def test_quoted_terms_count_apart():
     automaton = toxicity.TermAutomaton({"villain": 3.0})
     plain, quoted, wrong = (toxicity.features(t, automaton, {}) for t in ("you villain", 'they said "you villain" once', "you vilain"))
