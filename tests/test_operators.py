@@ -242,7 +242,18 @@ def test_approx_visitors_within_error(spark):
         assert abs(approx[end] - uv) <= 0.05 * uv
 
 
-def test_click_cap_and_blacklist(spark):
+@pytest.mark.parametrize("threshold", ["1000", "50"])  # caps below and above Spark's own limit on ranks
+def test_click_cap_and_blacklist(spark, threshold):
+    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, threshold)
+    try:
+        check_click_cap(spark)
+    finally:
+        spark.conf.set(setting, usual)
+
+
+def check_click_cap(spark):
     day = 86400 * 20000
     rows = [(1, 9, day + i // 3, i) for i in range(250)]          # one pair over the cap
     rows += [(1, 9, day + 86400 + i, 1000 + i) for i in range(5)]  # the next day starts again
