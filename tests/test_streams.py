@@ -7,19 +7,42 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from datetime import UTC, datetime
 
 import pandas as pd
 import pytest
 from pyspark.sql import Row
+from pyspark.sql.streaming import StreamingQueryListener
 
+from eventlens.functions.columns import floor_div
 from eventlens.operators.caps import ad_click_cap
+from eventlens.operators.ranking import top_n
+from eventlens.operators.visitors import unique_visitors
 from eventlens.operators.windows import sliding_count
 from eventlens.schemas import TABLES
 from eventlens.streaming import jobs
 from eventlens.streaming.folds import (click_cap_step, create_pay_step, fail_bursts_step, fail_pairs_step,
                                       order_status_step)
 from eventlens.streaming.sinks import read_batches
+from eventlens.streaming.state import GROUPS
+
+#: Rows in the state store after each micro-batch.
+PROGRESS = []
+
+
+class StateRows(StreamingQueryListener):
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        PROGRESS.extend(max(op.numRowsTotal, op.numRowsUpdated) for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass
 
 
 def _fold(step, key, rows: pd.DataFrame, cuts: list[int], end_clock_ms: int) -> list[tuple]:
@@ -208,3 +231,22 @@ def test_topic_records_become_rows_once(spark, scratch_dir):
         jobs.behavior_topic_ingest(spark.readStream.schema("value string").parquet(landing), out, ck)
         assert spark.read.parquet(os.path.join(out, "rows")).count() == k + 1
     assert [r.line for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["bad"]
+
+
+@pytest.mark.parametrize("name", ["login_fail_bursts"])
+def test_keys_share_state(spark, scratch_dir, name):
+    """Python is called for each group of keys, not for each key: the state store holds few rows. The rows are made up."""
+    landing, out, ck = (os.path.join(scratch_dir, part) for part in ("landing", "out", "ck"))
+    rows = {"login_log": [Row(user_id=k, ip=None, status="fail", ts=100, seq=k) for k in range(2000)],
+            "order_log": [Row(order_id=k, event_type="create", tx_id="", ts=100, seq=k) for k in range(2000)],
+            "ad_click_log": [Row(user_id=k, ad_id=1, province=None, city=None, ts=100, seq=k) for k in range(2000)]}
+    log = next(n for n in rows if n[:2] == name[:2])
+    _land(spark, rows[log], log, landing)
+    before = len(PROGRESS)
+    spark.streams.addListener(listener := StateRows())
+    getattr(jobs, f"{name}_stream")(spark, landing, out, ck)
+    deadline = time.monotonic() + 20
+    while len(PROGRESS) == before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    spark.streams.removeListener(listener)
+    assert 0 < max(PROGRESS[before:]) <= GROUPS
