@@ -6,6 +6,7 @@ state when the watermark passes the time after which it cannot change.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventlens.streaming.sources import EVENT_TIME
+from eventlens.streaming.state import GROUP, KEY, group_of, key_text
+
 DAY_MS = 86_400_000
 BYTE = 8
 
@@ -23,25 +27,32 @@ def first_clicks(clicks: DataFrame, most: int) -> DataFrame:
     A click among the first gives a row of weight 1. When an earlier one arrives later and pushes it out, its
     weight is taken back. The pushed-out click is later than the new one, so no window that the new one may
     still join has closed on either. A row of weight 0 tells the newest time seen. State is ``most`` clicks per
-    key until its day (in days since 1970) is over. Copies of a click, equal in ``seq``, count once.
+    key until its day (in days since 1970) is over; keys share it in groups, as there are millions of them. Copies of a click, equal in ``seq``, count once.
     """
 
-    def step(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(group: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         had = {c[1]: c for c in zip(*state.get)} if state.exists else {}
         seen = dict(had)
         for part in parts:
-            seen |= {c[1]: c for c in zip(part["ts"].tolist(), part["seq"].tolist(), part["province"].tolist())}
-        now = {c[1]: c for c in sorted(seen.values(), key=lambda c: c[:2])[:most]}
+            seen |= {c[1]: c for c in zip(*[part[n].tolist() for n in ("ts", "seq", "province", KEY)])}
+        now, taken = {}, Counter()
+        for c in sorted(seen.values(), key=lambda c: c[:2]):
+            if taken[c[3]] < most:
+                taken[c[3]] += 1
+                now[c[1]] = c
         state.update(tuple(map(list, zip(*now.values()))))
-        state.setTimeoutTimestamp((int(key[2]) + 1) * DAY_MS)
+        state.setTimeoutTimestamp((int(group[1]) + 1) * DAY_MS)
         rows = [(c[2], c[0], 1) for seq, c in now.items() if seq not in had] + [(c[2], c[0], -1) for seq, c in had.items() if seq not in now]
         yield pd.DataFrame([*rows, (None, max(c[0] for c in seen.values()), 0)], columns=["province", "ts", "weight"])
 
-    return clicks.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        step, "province string, ts long, weight long", "ts array<bigint>, seq array<bigint>, province array<string>", "append", GroupStateTimeout.EventTimeTimeout)
+    keys = ["user_id", "ad_id"]
+    rows = clicks.select(group_of(keys), "day", key_text(keys), "ts", "seq", "province", EVENT_TIME)
+    return rows.groupBy(GROUP, "day").applyInPandasWithState(
+        step, "province string, ts long, weight long", f"ts array<bigint>, seq array<bigint>, province array<string>, {KEY} array<string>",
+        "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def fresh_slots(views: DataFrame, piece: int) -> DataFrame:

@@ -233,7 +233,7 @@ def test_topic_records_become_rows_once(spark, scratch_dir):
     assert [r.line for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["bad"]
 
 
-@pytest.mark.parametrize("name", ["login_fail_bursts", "login_fail_alert", "login_fail_pattern", "order_status", "order_timeout", "ad_click_cap"])
+@pytest.mark.parametrize("name", ["login_fail_bursts", "login_fail_alert", "login_fail_pattern", "order_status", "order_timeout", "ad_click_cap", "ad_province_capped"])
 def test_keys_share_state(spark, scratch_dir, name):
     """Python is called for each group of keys, not for each key: the state store holds few rows. The rows are made up."""
     landing, out, ck = (os.path.join(scratch_dir, part) for part in ("landing", "out", "ck"))
