@@ -250,3 +250,33 @@ def test_keys_share_state(spark, scratch_dir, name):
         time.sleep(0.1)
     spark.streams.removeListener(listener)
     assert 0 < max(PROGRESS[before:]) <= GROUPS
+
+
+@pytest.mark.parametrize("name", ["hot_items"])
+def test_closed_windows_equal_those_of_the_whole_log(spark, scratch_dir, name):
+    """Whatever arrives late or twice, and without a state store that holds every row. The rows are made up."""
+    landing, out, ck = (os.path.join(scratch_dir, part) for part in ("landing", "out", "ck"))
+    rng = random.Random(8)
+    times = [3600 * 9 + 90 * k - rng.randrange(600) for k in range(120)] + [3600 * 40]
+    log, keys, size, slide, unit = {"hot_items": ("user_behavior", ["item_id"], 3600, 300, 1), "unique_visitor": ("user_behavior", [], 3600, 3600, 1),
+                                    "ad_province": ("ad_click_log", ["province"], 3600, 10, 1), "marketing_total": ("app_marketing", [], 3600, 10, 1000),
+                                    "marketing_by_channel": ("app_marketing", ["channel", "behavior"], 3600, 10, 1000)}[name]
+    values = {"user_behavior": lambda: {"user_id": rng.randrange(9), "item_id": rng.randrange(3), "category_id": None, "behavior": "pv"},
+              "ad_click_log": lambda: {"user_id": 1, "ad_id": 1, "province": rng.choice(["north", None]), "city": None},
+              "app_marketing": lambda: {"user_id": "u", "behavior": rng.choice(["CLICK", "INSTALL"]), "channel": rng.choice(["a", "b"])}}[log]
+    rows = [Row(**values(), ts=t * unit, seq=k) for k, t in enumerate(times)]
+    for part in (rows[:50], rows[45:90], rows[90:120], rows[120:]):
+        _land(spark, part, log, landing)
+        getattr(jobs, f"{name}_stream")(spark, landing, out, ck, delay=700)
+    got = read_batches(spark, out)
+    table = spark.createDataFrame(rows[:120], TABLES[log])
+    if name == "unique_visitor":
+        want = unique_visitors(table)
+    else:
+        want = sliding_count(table.withColumn("ts", floor_div("ts", unit)), keys, "ts", size, slide)
+    if name == "hot_items":
+        want = top_n(want, ["window_end"], "item_id", 3)
+    if name == "marketing_total":
+        got = got.drop("channel", "behavior")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(*got.columns).collect()), key=str)
+    assert not os.path.exists(os.path.join(ck, "state"))
