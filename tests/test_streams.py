@@ -252,7 +252,7 @@ def test_keys_share_state(spark, scratch_dir, name):
     assert 0 < max(PROGRESS[before:]) <= GROUPS
 
 
-@pytest.mark.parametrize("name", ["hot_items", "unique_visitor", "marketing_by_channel", "marketing_total"])
+@pytest.mark.parametrize("name", ["hot_items", "unique_visitor", "marketing_by_channel", "marketing_total", "ad_province"])
 def test_closed_windows_equal_those_of_the_whole_log(spark, scratch_dir, name):
     """Whatever arrives late or twice, and without a state store that holds every row. The rows are made up."""
     landing, out, ck = (os.path.join(scratch_dir, part) for part in ("landing", "out", "ck"))
