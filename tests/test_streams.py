@@ -25,7 +25,7 @@ from eventlens.streaming import jobs
 from eventlens.streaming.folds import (click_cap_step, create_pay_step, fail_bursts_step, fail_pairs_step,
                                       order_status_step)
 from eventlens.streaming.sinks import read_batches
-from eventlens.streaming.state import GROUPS
+from eventlens.streaming.state import GROUPS, STATE_TASKS
 
 #: Rows in the state store after each micro-batch.
 PROGRESS = []
@@ -280,3 +280,19 @@ def test_closed_windows_equal_those_of_the_whole_log(spark, scratch_dir, name):
         got = got.drop("channel", "behavior")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(*got.columns).collect()), key=str)
     assert not os.path.exists(os.path.join(ck, "state"))
+
+
+@pytest.mark.parametrize("name, log", [("login_fail_alert", "login_log")])
+def test_few_tasks_keep_state(spark, scratch_dir, name, log):
+    """Each task that keeps state writes files in every micro-batch, so their number is not that of a shuffle. The rows are made up."""
+    landing, out, ck = (os.path.join(scratch_dir, part) for part in ("landing", "out", "ck"))
+    _land(spark, [{"login_log": Row(user_id=1, ip=None, status="fail", ts=100, seq=1),
+                   "order_log": Row(order_id=1, event_type="create", tx_id="", ts=100, seq=1)}[log]], log, landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * STATE_TASKS))
+    try:
+        getattr(jobs, f"{name}_stream")(spark, landing, out, ck)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(2 * STATE_TASKS)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([n for n in os.listdir(os.path.join(ck, "state", "0")) if n.isdigit()]) == STATE_TASKS
