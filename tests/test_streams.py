@@ -282,7 +282,7 @@ def test_closed_windows_equal_those_of_the_whole_log(spark, scratch_dir, name):
     assert not os.path.exists(os.path.join(ck, "state"))
 
 
-@pytest.mark.parametrize("name, log", [("login_fail_alert", "login_log"), ("login_fail_pattern", "login_log")])
+@pytest.mark.parametrize("name, log", [("login_fail_alert", "login_log"), ("login_fail_pattern", "login_log"), ("order_timeout", "order_log")])
 def test_few_tasks_keep_state(spark, scratch_dir, name, log):
     """Each task that keeps state writes files in every micro-batch, so their number is not that of a shuffle. The rows are made up."""
     landing, out, ck = (os.path.join(scratch_dir, part) for part in ("landing", "out", "ck"))
