@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import slot_of, slot_of_fold
 from eventlens.operators import events, joins
 from eventlens.operators.caps import ad_blacklist, ad_click_cap
-from eventlens.operators.ranking import leaderboard_report, top_n
+from eventlens.operators.ranking import leaderboard_report, top_n, top_n_counts
 from eventlens.operators.ordered import in_slices
 from eventlens.operators.sequences import fail_bursts, fail_pairs, match_stages
 from eventlens.operators.visitors import approx_visitors, unique_visitors, uv_every_n, uv_running
@@ -293,3 +293,12 @@ def test_event_filters_by_hand(spark):
     assert [r.behavior for r in events.filter_uninstalls(marketing).collect()] == ["uninstall", "CLICK"]
     urls = spark.createDataFrame([("/a.css",), ("/a.js",), ("/a.js?v=1",), ("/a.JS",), ("/css",)], "url string")
     assert [r.url for r in events.filter_static_assets(urls).collect()] == ["/a.js?v=1", "/a.JS", "/css"]
+
+
+def test_rankings_of_many_keys_equal_full_ones(spark):
+    """Rows that cannot be ranked are left out before the sort; ties and windows of few keys are kept. Counts are made up."""
+    rng = random.Random(3)
+    rows = [(w, f"k{k}", rng.randrange(1, 6)) for w in range(12) for k in range(2 * w)]
+    counts = spark.createDataFrame(rows, "window_end long, url string, cnt long")
+    want = top_n(counts, ["window_end"], "url", 5)
+    assert sorted(top_n_counts(counts, "window_end", "url", 5).select(want.columns).collect()) == sorted(want.collect())
