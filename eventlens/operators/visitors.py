@@ -82,8 +82,8 @@ def merge_visitor_sketches(sketches: DataFrame, group_cols: list[str]) -> DataFr
                          .alias("uv_estimate")))
 
 
-def _with_slots(views: DataFrame, size: int, bits: int, seed: int) -> DataFrame:
-    return views.select(window_end_of("ts", size).alias("window_end"), "ts", "seq",
+def _with_slots(views: DataFrame, size: int, bits: int, seed: int, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
+    return views.select(window_end_of("ts", size).alias("window_end"), *order,
                         slot_of("user_id", bits, seed).alias("slot"))
 
 
@@ -107,16 +107,16 @@ def uv_running(views: DataFrame, size: int = HOUR, skip_first: int = 0, bits: in
 
 
 def uv_every_n(views: DataFrame, size: int = HOUR, n: int = 100, bits: int = SLOT_BITS,
-               seed: int = SLOT_SEED) -> DataFrame:
+               seed: int = SLOT_SEED, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
     """Slot count after every ``n``-th view of each window: ``window_end, rows_seen, uv``.
 
-    Views are numbered per window in (ts, seq) order; each slot counts from its
+    Views are numbered per window in the order of the columns ``order``; each slot counts from its
     first view's number. The count at view ``k*n`` is a running sum over
     checkpoints of the slots first seen since the previous checkpoint.
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    rows = ordered_index(_with_slots(views, size, bits, seed), ["window_end"], ["ts", "seq"], "_n")
+    rows = ordered_index(_with_slots(views, size, bits, seed, order), ["window_end"], list(order), "_n")
     new_slots = (rows.groupBy("window_end", "slot").agg(F.min("_n").alias("_first"))
                      .select("window_end", floor_div(F.col("_first") + F.lit(n - 1), n).alias("_k"))
                      .groupBy("window_end", "_k").agg(F.count(F.lit(1)).alias("_new")))

@@ -1,6 +1,6 @@
-"""Steps of keyed state that answer at once instead of waiting for the watermark.
+"""Keyed state that answers at once instead of waiting for the watermark.
 
-Both run in ``applyInPandasWithState``. Each returns one row at least for what it is given, and drops a key's
+It runs in ``applyInPandasWithState``, returns one row at least for what it is given, and drops a key's
 state when the watermark passes the time after which it cannot change.
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -18,7 +17,6 @@ from eventlens.streaming.sources import EVENT_TIME
 from eventlens.streaming.state import GROUP, KEY, group_of, key_text
 
 DAY_MS = 86_400_000
-BYTE = 8
 
 
 def first_clicks(clicks: DataFrame, most: int) -> DataFrame:
@@ -53,28 +51,3 @@ def first_clicks(clicks: DataFrame, most: int) -> DataFrame:
     return rows.groupBy(GROUP, "day").applyInPandasWithState(
         step, "province string, ts long, weight long", f"ts array<bigint>, seq array<bigint>, province array<string>, {KEY} array<string>",
         "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def fresh_slots(views: DataFrame, piece: int) -> DataFrame:
-    """Which views (window_end, piece, slot, seq) bring a new slot into their window: ``window_end, seq, fresh``.
-
-    A window's bitmap is cut into pieces of ``piece`` slots, each a key of its own, so a busy hour is spread
-    over tasks and no state outgrows its piece.
-    """
-
-    def step(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(parts)).sort_values("seq")
-        slots = rows["slot"].to_numpy() % piece
-        taken = np.frombuffer(state.get[0], np.uint8).copy() if state.exists else np.zeros(piece // BYTE, np.uint8)
-        at, bit = slots // BYTE, np.left_shift(1, slots % BYTE).astype(np.uint8)
-        fresh = ((taken[at] & bit) == 0) & ~pd.Series(slots).duplicated().to_numpy()
-        np.bitwise_or.at(taken, at, bit)
-        state.update((taken.tobytes(),))
-        state.setTimeoutTimestamp(int(key[0]) * 1000)
-        yield pd.DataFrame({"window_end": int(key[0]), "seq": rows["seq"].to_numpy(), "fresh": fresh.astype(np.int64)})
-
-    return views.groupBy("window_end", "piece").applyInPandasWithState(
-        step, "window_end long, seq long, fresh long", "slots binary", "append", GroupStateTimeout.EventTimeTimeout)

@@ -221,6 +221,7 @@ def test_visitor_counts_are_stored_every_hundred_views(spark, scratch_dir):
     seen = sorted((r.views, r.uv) for r in read_batches(spark, os.path.join(out, "updates")).collect())
     assert seen == [(100, 100), (200, 150), (300, 150), (400, 150), (500, 150)]
     assert [tuple(r) for r in jobs.slot_counts(spark, out).read().collect()] == [(3600 * 6, 570, 150)]
+    assert not os.path.exists(os.path.join(ck, "state"))  # no state store holds every view
 
 
 def test_topic_records_become_rows_once(spark, scratch_dir):
