@@ -21,6 +21,7 @@ from eventlens.operators.ordered import in_slices
 from eventlens.operators.sequences import fail_bursts, fail_pairs, match_stages
 from eventlens.operators.visitors import approx_visitors, unique_visitors, uv_every_n, uv_running
 from eventlens.operators.windows import sliding_count, tumbling_count
+from eventlens.plans import trending
 
 
 def brute_sliding(rows, size, slide):
@@ -302,3 +303,12 @@ def test_rankings_of_many_keys_equal_full_ones(spark):
     counts = spark.createDataFrame(rows, "window_end long, url string, cnt long")
     want = top_n(counts, ["window_end"], "url", 5)
     assert sorted(top_n_counts(counts, "window_end", "url", 5).select(want.columns).collect()) == sorted(want.collect())
+
+
+def test_copies_are_found_in_parts_of_bounded_size(spark, monkeypatch):
+    """A larger log makes more parts. Views are made up."""
+    monkeypatch.setattr(trending, "PART_ROWS", 10)
+    views = spark.range(200).selectExpr("1L user_id", "1L item_id", "1 category_id", "'pv' behavior", "id ts", "id div 2 seq")
+    distinct = trending.distinct_views(views, "item_id")
+    assert distinct.count() == 100
+    assert distinct.rdd.getNumPartitions() == 21
