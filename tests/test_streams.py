@@ -297,3 +297,16 @@ def test_few_tasks_keep_state(spark, scratch_dir, name, log):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([n for n in os.listdir(os.path.join(ck, "state", "0")) if n.isdigit()]) == STATE_TASKS
+
+
+def test_state_of_logins_is_written_in_one_go(spark, scratch_dir):
+    """A dozen cores write all state files of a micro-batch at once, however many tasks a shuffle has. The row is made up."""
+    landing, out, ck = (os.path.join(scratch_dir, part) for part in ("landing", "out", "ck"))
+    _land(spark, [Row(user_id=1, ip=None, status="fail", ts=100, seq=1)], "login_log", landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        jobs.login_fail_pattern_stream(spark, landing, out, ck)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([n for n in os.listdir(os.path.join(ck, "state", "0")) if n.isdigit()]) <= 12
