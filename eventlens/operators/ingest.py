@@ -28,6 +28,11 @@ _INT_PATTERN = r"^-?[0-9]+$"
 _ACCESS_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 
+# Text of each field kind that is valid whatever its digits are: too short to leave the kind's range.
+_PLAIN_FIELDS = {"long": "-?[0-9]{1,18}", "int_or_null": "(?:-?[0-9]{1,9})?", "text": "[^SEP]*", "text_or_null": "[^SEP]*",
+                 "epoch_ts": "-?[0-9]{1,12}"}
+_PLAIN_SEPARATORS = (",", ";", ":", "\t")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -75,6 +80,14 @@ def _typed(text: Column, kind: str) -> tuple[Column, Column]:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def _is_plain(line: Column, fields: tuple[Field, ...], sep: str) -> Column:
+    """Whether one look at the whole line shows that it parses; other lines may parse too."""
+    if sep not in _PLAIN_SEPARATORS:
+        return F.lit(False)
+    pattern = sep.join(_PLAIN_FIELDS[f.kind].replace("SEP", sep) for f in fields)
+    return F.coalesce(line.rlike(rf"^{pattern}\z"), F.lit(False))
+
+
 def apply_policy(rows: DataFrame, ok_col: str, good_cols: list[Column], bad_cols: list[Column],
                  on_error: str, what: str) -> tuple[DataFrame, DataFrame | None]:
     """Split parsed rows into good rows and a quarantine by the error policy."""
@@ -99,6 +112,9 @@ def parse_delimited(lines: DataFrame, fields: tuple[Field, ...], line_col: str =
     A line parses when it has exactly ``len(fields)`` fields and each field is
     valid for its kind. Returns ``(typed rows, quarantine)``; the quarantine has
     the raw ``line`` and is ``None`` unless ``on_error == "keep"``.
+
+    Checking field by field splits the line anew for each check, so only lines
+    that are not plainly valid are checked that way.
     """
     parts = F.split(F.col(line_col), sep, -1)
     cols = [F.get(parts, i) for i in range(len(fields))]
@@ -107,8 +123,9 @@ def parse_delimited(lines: DataFrame, fields: tuple[Field, ...], line_col: str =
     for f, text in zip(fields, cols):
         valid, value = _typed(text, f.kind)
         ok = ok & F.coalesce(valid, F.lit(False))
-        values.append(F.when(F.size(parts) == F.lit(len(fields)), value).alias(f.name))
+        values.append(value.alias(f.name))
     passthrough = [c for c in lines.columns if c != line_col]
+    ok = _is_plain(F.col(line_col), fields, sep) | ok
     rows = lines.select(*passthrough, F.col(line_col), ok.alias("_ok"), *values)
     good_cols = [F.col(c) for c in passthrough] + [F.col(f.name) for f in fields]
     bad_cols = [F.col(c) for c in passthrough] + [F.col(line_col).alias("line")]

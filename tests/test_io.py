@@ -56,6 +56,30 @@ def test_delimited_policies(spark):
         failing.collect()
 
 
+@pytest.mark.parametrize("sep, text", [(",", ","), (";", ";"), (r"\|", "|")])
+def test_numbers_parse_up_to_their_range(spark, sep, text):
+    top, epoch = 2 ** 63 - 1, (2 ** 63 - 1) // 10 ** 6
+    good_lines = [f"{top},{-top - 1},{2 ** 31 - 1},pv,0", f"-0,{'0' * 30}7,{-2 ** 31},,{-10 ** 11}", f"{10 ** 18},1,0999999999,a b,0{10 ** 11}"]
+    bad_lines = [f"{top + 1},1,1,pv,1", f"1,{-top - 2},1,pv,1", f"1,1,{2 ** 31},pv,1", f"1,1,1,pv,{epoch + 1}", ",1,1,pv,1", "1,+1,1,pv,1",
+                 "1,1,-,pv,1", "1,1,1,pv,", " 1,1,1,pv,1", "1,1,1,p,v,1", None]
+    lines = [(None if s is None else s.replace(",", text),) for s in good_lines + bad_lines]
+    df = spark.createDataFrame(lines, "value string")
+    good, bad = parse_delimited(df, BEHAVIOR_FIELDS, "value", "keep", sep=sep)
+    got = good.select("user_id", "item_id", "category_id", "behavior", F.unix_seconds("ts")).collect()
+    assert [tuple(r) for r in got] == [(top, -top - 1, 2 ** 31 - 1, "pv", 0), (0, 7, -2 ** 31, "", -10 ** 11),
+                                       (10 ** 18, 1, 999999999, "a b", 10 ** 11)]
+    assert [r.line for r in bad.collect()] == [r[0] for r in lines[len(good_lines):]]
+
+
+def test_plain_lines_are_not_checked_field_by_field(spark, capsys):
+    """Each check of a field splits its line anew, so the whole line is looked at first."""
+    df = spark.createDataFrame([("1,2,3,pv,1772409600",)], "value string")
+    for part in parse_delimited(df, BEHAVIOR_FIELDS, "value", "keep"):
+        part.explain()
+        checks = capsys.readouterr().out.partition("Filter ")[2]
+        assert 0 <= checks.find("RLIKE(value") < checks.find("split(")
+
+
 def test_millisecond_times_parse(spark):
     df = spark.createDataFrame([("9,create,,1772409600123",)], "value string")
     good, bad = parse_delimited(df, ORDER_FIELDS, "value", "keep")
